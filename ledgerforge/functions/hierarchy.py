@@ -18,9 +18,9 @@ from ledgerforge.session import ensure_checkpoint_dir
 
 
 def proper_prefixes(code: Column) -> Column:
-    """Array of the non-empty proper prefixes of ``code`` (empty for length <= 1)."""
+    """Array of the proper prefixes of ``code``, the empty prefix included."""
     n = F.length(code)
-    return F.when(n > 1, F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.substring(code, 1, i))) \
+    return F.when(n >= 1, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.substring(code, 1, i))) \
         .otherwise(F.array().cast("array<string>"))
 
 
