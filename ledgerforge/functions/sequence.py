@@ -47,12 +47,16 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     pos = (ordered.join(F.broadcast(offsets), "_seq_p")
            .withColumn("_seq_g", F.col("_seq_off") + F.col("_seq_mid").bitwiseAND(F.lit(_ROW_MASK))))
     # First position of each group inside each partition, then of the group.
-    starts_pg = pos.groupBy("_seq_p", *group_cols).agg(F.min("_seq_g").alias("_seq_gmin"))
-    group_start = starts_pg.groupBy(*group_cols).agg(F.min("_seq_gmin").alias("_seq_g0"))
-    starts = starts_pg.join(group_start, [starts_pg[g].eqNullSafe(group_start[g]) for g in group_cols])
-    starts = starts.select("_seq_p", *[starts_pg[g].alias(g) for g in group_cols], "_seq_g0")
-    cond = [pos["_seq_p"] == starts["_seq_p"]] + [pos[g].eqNullSafe(starts[g]) for g in group_cols]
+    keys = [f"_seq_k{i}" for i in range(len(group_cols))]
+    starts_pg = (pos.groupBy("_seq_p", *[F.col(g).alias(k) for g, k in zip(group_cols, keys)])
+                 .agg(F.min("_seq_g").alias("_seq_gmin")))
+    group_start = (starts_pg.groupBy(*[F.col(k).alias(k + "g") for k in keys])
+                   .agg(F.min("_seq_gmin").alias("_seq_g0")))
+    starts = starts_pg.join(group_start, [F.col(k).eqNullSafe(F.col(k + "g")) for k in keys])
+    starts = starts.select(F.col("_seq_p").alias("_seq_pk"), *keys, "_seq_g0")
+    cond = [F.col("_seq_p") == F.col("_seq_pk")] + [F.col(g).eqNullSafe(F.col(k))
+                                                    for g, k in zip(group_cols, keys)]
     out = pos.join(starts, cond).select(
-        *[pos[c] for c in df.columns],
-        (pos["_seq_g"] - starts["_seq_g0"] + 1).alias(name))
+        *[F.col(c) for c in df.columns],
+        (F.col("_seq_g") - F.col("_seq_g0") + 1).alias(name))
     return out

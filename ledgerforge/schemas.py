@@ -44,8 +44,16 @@ DIMENSION_CLASS_COLUMNS = 6
 
 def columns_of(table: str) -> list[str]:
     """Column names of a raw table, in declared order."""
-    return [part.strip().split(" ", 1)[0] for part in RAW_SCHEMAS[table].split(",")
-            if "<" not in part.split(" ", 1)[0]]
+    names, depth, start, ddl = [], 0, 0, RAW_SCHEMAS[table]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ", 1)[0])
+            start = i + 1
+    return names
 
 
 def schema_of(table: str) -> str:
