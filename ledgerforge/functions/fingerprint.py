@@ -8,16 +8,27 @@ different rows from concatenating to the same string.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def framed(col: Column) -> Column:
-    text = col.cast("string")
+def framed(text: Column) -> Column:
+    """``N`` for null, else ``<length>:<text>`` of a text column."""
     return F.when(text.isNull(), F.lit("N")).otherwise(
         F.concat(F.length(text).cast("string"), F.lit(":"), text))
 
 
 def fingerprint(*cols: Column) -> Column:
-    """Lower-case hex SHA-1 of the framed fields, in the given order."""
-    return F.sha1(F.encode(F.concat(*[framed(c) for c in cols]), "UTF-8"))
+    """Lower-case hex SHA-1 of the framed fields, in the given order.
+
+    For wide rows prefer ``with_fingerprint_column``, which renders each
+    field as text once before framing.
+    """
+    return F.sha1(F.concat(*[framed(c.cast("string")) for c in cols]).cast("binary"))
+
+
+def with_fingerprint_column(df: DataFrame, fields: list[str], name: str = "fingerprint") -> DataFrame:
+    """Add ``name``: the fingerprint of ``fields``, each cast to text once."""
+    tmp = [f"_fp_{i}" for i in range(len(fields))]
+    txt = df.select("*", *[F.col(c).cast("string").alias(t) for c, t in zip(fields, tmp)])
+    return txt.withColumn(name, F.sha1(F.concat(*[framed(F.col(t)) for t in tmp]).cast("binary"))).drop(*tmp)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.functions.fingerprint import fingerprint
+from ledgerforge.functions.fingerprint import with_fingerprint_column
 from ledgerforge.functions.hierarchy import proper_prefixes
 from ledgerforge.functions.numeric import RAW, money_or_zero
 from ledgerforge.functions.text import is_blank_spaces, is_blank_ws, trim_ws
@@ -88,7 +88,7 @@ def unpivot_dimensions(itemdetail: DataFrame, fzye: DataFrame, itemclass: DataFr
 
 def with_link_fingerprint(links: DataFrame) -> DataFrame:
     """Add the fingerprint over account, item, combination id and year."""
-    return links.withColumn("fingerprint", fingerprint(*[F.col(c) for c in LINK_FINGERPRINT_FIELDS]))
+    return with_fingerprint_column(links, LINK_FINGERPRINT_FIELDS)
 
 
 def dimension_balances(links: DataFrame, xm: DataFrame, xmye: DataFrame) -> DataFrame:

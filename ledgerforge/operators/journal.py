@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.functions.fingerprint import fingerprint
+from ledgerforge.functions.fingerprint import with_fingerprint_column
 from ledgerforge.functions.numeric import MONEY, money, qty, sum_money
 from ledgerforge.functions.sequence import number_within
 from ledgerforge.functions.text import rtrim_spaces, trim_ws
@@ -154,7 +154,7 @@ def conform_journal(jzpz: DataFrame, pzk: DataFrame, periods: DataFrame,
 
 def with_fingerprint(journal: DataFrame) -> DataFrame:
     """Add the content fingerprint over the seventeen hashed fields."""
-    return journal.withColumn("fingerprint", fingerprint(*[F.col(c) for c in FINGERPRINT_FIELDS]))
+    return with_fingerprint_column(journal, FINGERPRINT_FIELDS)
 
 
 def voucher_key(col: str = "voucher_no") -> Column:

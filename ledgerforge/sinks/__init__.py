@@ -1,0 +1 @@
+"""Sinks: partitioned ledger storage and JSON export."""

@@ -18,6 +18,21 @@ from ledgerforge.schemas import RAW_SCHEMAS, schema_of
 ROW_REF = "_row_ref"
 
 
+def rebalance_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small file (or one with a single huge row group) is read by one or two
+    tasks, which then also evaluate every expression on those rows. Below the
+    default parallelism the rows are redistributed round-robin; a large input
+    already has many splits and is left as it is, so this costs no shuffle at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _with_row_ref(df: DataFrame) -> DataFrame:
     return df.withColumn(
         ROW_REF,
@@ -42,7 +57,7 @@ class Books:
             df = (self.spark.read.format(self.fmt).schema(schema_of(name))
                   .load(f"{self.root}/{name}.{self.fmt}"))
             if name == "jzpz":
-                df = _with_row_ref(df)
+                df = rebalance_narrow(_with_row_ref(df))
             self._frames[name] = df
         return self._frames[name]
 
