@@ -143,6 +143,7 @@ def run_conversion(books: Books, store: LedgerStore, as_of: dt.datetime | None =
                           F.col("stage").alias("errmsg"),
                           F.lit(as_of).cast("timestamp_ntz").alias("logged_at"))
     store.append("outcome_log", log)
+    store.append("outcomes", outcomes.select("xid", "status", "stage", "accounts", "lines", "links"))
     return outcomes.select("xid", "status", "stage", "accounts", "lines", "links")
 
 

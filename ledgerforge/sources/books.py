@@ -66,6 +66,22 @@ class Books:
             return self.table(name)
         raise AttributeError(name)
 
+    def only(self, xids) -> "Books":
+        """The same books restricted to some upload ids (a list, or a DataFrame
+        with ``xid``). A list becomes a filter pushed down to every scan;
+        conversion is per upload, so a subset converts exactly as it would
+        with all uploads together."""
+        from ledgerforge.schemas import columns_of
+        frames = {}
+        for name in RAW_SCHEMAS:
+            if "xid" not in columns_of(name):
+                frames[name] = self.table(name)
+            elif isinstance(xids, DataFrame):
+                frames[name] = self.table(name).join(xids.select("xid").distinct(), "xid", "left_semi")
+            else:
+                frames[name] = self.table(name).filter(F.col("xid").isin(list(xids)))
+        return Books(self.spark, self.root, frames, self.fmt)
+
     def with_tables(self, **frames: DataFrame) -> "Books":
         """A copy whose named tables are replaced (for subsets or streams)."""
         merged = dict(self._frames)
