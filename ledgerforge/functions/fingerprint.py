@@ -28,7 +28,10 @@ def fingerprint(*cols: Column) -> Column:
 
 
 def with_fingerprint_column(df: DataFrame, fields: list[str], name: str = "fingerprint") -> DataFrame:
-    """Add ``name``: the fingerprint of ``fields``, each cast to text once."""
-    tmp = [f"_fp_{i}" for i in range(len(fields))]
-    txt = df.select("*", *[F.col(c).cast("string").alias(t) for c, t in zip(fields, tmp)])
-    return txt.withColumn(name, F.sha1(F.concat(*[framed(F.col(t)) for t in tmp]).cast("binary"))).drop(*tmp)
+    """Add ``name``: the fingerprint of ``fields``.
+
+    One expression with no intermediate aliases: repeated casts are shared
+    by code generation, and the optimizer's constraint inference stays
+    small (aliasing every field as text makes it grow combinatorially).
+    """
+    return df.withColumn(name, fingerprint(*[F.col(c) for c in fields]))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end: ASCII spaces, tabs, line breaks, the
-# no-break space and the ideographic space (U+3000) used in Chinese names.
-_WS_EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Unicode white space: every character up to U+3000 that Unicode classes as
+# white space (ASCII spaces, tabs and line breaks, the no-break space, the
+# typographic spaces and the ideographic space U+3000 of Chinese text).
+WHITE_SPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def trim_ws(col: Column | str) -> Column:
     """Trim all Unicode white space from both ends (null stays null)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _WS_EDGES, "")
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def rtrim_spaces(col: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.materialize import pin
 from ledgerforge.functions.numeric import MONEY, sum_money
 from ledgerforge.functions.text import trim_ws
 from ledgerforge.operators.journal import MAIN_VOLUME, voucher_key
@@ -170,7 +171,7 @@ def _multiset_signature(fps: DataFrame) -> tuple[DataFrame, DataFrame]:
     Two independent 64-bit hashes of (fingerprint, count) are summed per
     upload, next to the line and distinct-fingerprint counts.
     """
-    per_fp = fps.groupBy("xid", "fingerprint").agg(F.count(F.lit(1)).alias("_c"))
+    per_fp = pin(fps.groupBy("xid", "fingerprint").agg(F.count(F.lit(1)).alias("_c")))
     return per_fp, per_fp.groupBy("xid").agg(
         F.sum(F.xxhash64("fingerprint", "_c").cast("decimal(38,0)")).alias("_h1"),
         F.sum(F.xxhash64(F.lit("b"), "fingerprint", "_c").cast("decimal(38,0)")).alias("_h2"),
@@ -209,7 +210,7 @@ def near_duplicate_uploads(fps: DataFrame, threshold: float = 0.8, bands: int =
     and only candidate generation is approximate. With 20 bands of 4 rows a
     pair at similarity 0.85 is missed with probability below 1e-7.
     """
-    sets = fps.select("xid", "fingerprint").distinct()
+    sets = pin(fps.select("xid", "fingerprint").distinct())
     k = bands * rows_per_band
     mins = sets.groupBy("xid").agg(
         F.count(F.lit(1)).alias("_n"),

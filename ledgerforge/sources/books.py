@@ -29,7 +29,9 @@ def rebalance_narrow(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash on the row reference: deterministic without the local sort a
+        # round-robin repartition needs.
+        return df.repartition(cores, ROW_REF)
     return df
 
 

@@ -22,6 +22,8 @@ def spark():
     extra = {}
     if not os.environ.get("SPARK_CHECKPOINT_SET"):
         extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="ledgerforge-test-ckpt-")
+    extra.update({"spark.driver.memory": "4g", "spark.sql.ui.retainedExecutions": "20",
+                  "spark.ui.showConsoleProgress": "false"})
     session = build_session("local[4]", "ledgerforge-tests", shuffle_partitions=8, extra=extra)
     session.sparkContext.setLogLevel("ERROR")
     yield session
