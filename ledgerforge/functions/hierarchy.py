@@ -44,15 +44,20 @@ def closure(edges: DataFrame, keys: Sequence[str], child: str, parent: str,
     path; callers pick the shortest when two paths join the same pair.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    step = edges.select(*keys, F.col(child).alias("_c"), F.col(parent).alias("_p")).distinct()
-    frontier = step.select(*keys, F.col("_c").alias("descendant"), F.col("_p").alias("ancestor"),
-                           F.lit(1).alias("distance")).checkpoint(eager=True)
+    # The edges are read once per round: materialise them instead of
+    # recomputing their lineage (often a prefix join) every round.
+    kk = [f"_k{i}" for i in range(len(keys))]
+    step = (edges.select(*[F.col(k).alias(a) for k, a in zip(keys, kk)],
+                         F.col(child).alias("_c"), F.col(parent).alias("_p"))
+            .distinct().checkpoint(eager=True))
+    frontier = step.select(*[F.col(a).alias(k) for k, a in zip(keys, kk)], F.col("_c").alias("descendant"),
+                           F.col("_p").alias("ancestor"), F.lit(1).alias("distance")).checkpoint(eager=True)
     parts = [frontier]
     for _ in range(max_rounds):
-        cond = [frontier[k] == step[k] for k in keys] + [frontier["ancestor"] == step["_c"]]
+        cond = [F.col(k) == F.col(a) for k, a in zip(keys, kk)] + [F.col("ancestor") == F.col("_c")]
         nxt = (frontier.join(step, cond)
-               .select(*[frontier[k] for k in keys], frontier["descendant"],
-                       step["_p"].alias("ancestor"), (frontier["distance"] + 1).alias("distance"))
+               .select(*keys, "descendant", F.col("_p").alias("ancestor"),
+                       (F.col("distance") + 1).alias("distance"))
                .checkpoint(eager=True))
         if nxt.isEmpty():
             break
