@@ -221,6 +221,16 @@ def entry_summary(journal: DataFrame, account_classes: DataFrame) -> DataFrame:
         "lines", "debit", "credit", (F.col("debit") == F.col("credit")).alias("balanced"))
 
 
+def entry_type_summary(entries: DataFrame) -> DataFrame:
+    """Entries, lines and totals per upload, posting month and entry type,
+    from ``entry_summary`` rows (entries without a date are left out)."""
+    return (entries.filter(F.col("date").isNotNull())
+            .groupBy("xid", (F.year("date") * 100 + F.month("date")).cast("int").alias("period"), "entry_type")
+            .agg(F.count(F.lit(1)).alias("entries"), F.sum("lines").cast("bigint").alias("lines"),
+                 sum_money(F.col("debit")).alias("debit"), sum_money(F.col("credit")).alias("credit"),
+                 F.count_if(~F.col("balanced")).alias("unbalanced")))
+
+
 def monthly_turnover(journal: DataFrame) -> DataFrame:
     """Debit, credit, net and line count per (xid, account_code, period)."""
     return (journal.filter(F.col("period").isNotNull())
@@ -372,3 +382,10 @@ SELECT l.xid, l.account_code, coalesce(sum(debit), 0)::DECIMAL(20,2) AS debit,
 FROM l JOIN fp USING (xid) JOIN acc ON acc.xid = l.xid AND acc.account_code = l.account_code
 WHERE l.date IS NOT NULL AND l.date <= fp.end_date GROUP BY ALL
 """
+
+ENTRY_TYPE_SUMMARY_SQL = f"""
+SELECT xid, CAST(year(date) * 100 + month(date) AS INTEGER) AS period, entry_type, count(*) AS entries,
+  sum(lines) AS lines, coalesce(sum(debit), 0)::DECIMAL(20,2) AS debit, coalesce(sum(credit), 0)::DECIMAL(20,2) AS credit,
+  count(*) FILTER (WHERE NOT balanced) AS unbalanced
+FROM ({ENTRY_SUMMARY_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+"""

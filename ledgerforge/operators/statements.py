@@ -162,6 +162,33 @@ def statement_rollup(lines: DataFrame, tb: DataFrame, templates: DataFrame, pack
                     F.coalesce(F.col("_a"), F.lit(0)).cast("bigint").alias("accounts"))
 
 
+def statement_movements(lines: DataFrame, tbm: DataFrame, accounts: DataFrame, templates: DataFrame,
+                        pack: str = MAIN_PACK) -> DataFrame:
+    """Opening, in-period debit and credit, and closing per statement line,
+    summed from level-1 accounts (``trial_balance_with_movements``) and rolled
+    up the template tree to every ancestor line."""
+    level1 = accounts.filter(F.col("level") == 1).select("xid", "account_code").distinct()
+    own = (tbm.join(level1, ["xid", "account_code"], "left_semi").filter(F.col("fscode") != "")
+           .groupBy("xid", "fscode")
+           .agg(F.sum("opening").alias("_o"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c"),
+                F.count(F.lit(1)).alias("_n")))
+    edges = (pack_lines(templates, pack).filter(F.col("tbgrouping") != "")
+             .select("pack", "fscode", "tbgrouping"))
+    up = closure(edges, ["pack"], "fscode", "tbgrouping").select(
+        F.col("descendant").alias("fscode"), F.col("ancestor").alias("_to"))
+    selfs = pack_lines(templates, pack).select("fscode", F.col("fscode").alias("_to"))
+    reach = F.broadcast(up.unionByName(selfs).distinct())
+    rolled = (own.join(reach, "fscode").groupBy("xid", F.col("_to").alias("fscode"))
+              .agg(F.sum("_o").alias("_o"), F.sum("_d").alias("_d"), F.sum("_c").alias("_c"),
+                   F.sum("_n").alias("_n")))
+    j = lines.select("xid", "fscode").distinct().join(rolled, ["xid", "fscode"], "left")
+    z = F.lit(0)
+    o, d, c = (F.coalesce(F.col(x), z).cast(MONEY) for x in ("_o", "_d", "_c"))
+    return j.select("xid", "fscode", o.alias("opening"), d.alias("debit"), c.alias("credit"),
+                    (o + d - c).cast(MONEY).alias("closing"),
+                    F.coalesce(F.col("_n"), z).cast("bigint").alias("accounts"))
+
+
 def unmapped_accounts(accounts: DataFrame, mapping: DataFrame, journal: DataFrame) -> DataFrame:
     """Level-1 accounts with no statement line, with opening and line count
     (lines on the account and its sub-accounts)."""
@@ -296,3 +323,19 @@ SELECT b.xid, b.account_code, b.item_code, b.item_name, b.opening,
   CASE WHEN p.n IS NULL THEN 'unmatched' WHEN p.n = 1 THEN 'ok' ELSE 'ambiguous' END AS status
 FROM b LEFT JOIN p USING (xid, account_code)
 """
+
+STATEMENT_MOVEMENTS_SQL = f"""
+WITH RECURSIVE m AS ({TRIAL_BALANCE_WITH_MOVEMENTS_SQL}),
+l1 AS (SELECT DISTINCT xid, account_code FROM ({_acc_sql()}) WHERE level = 1),
+t AS (SELECT fscode, tbgrouping FROM statement_templates WHERE pack = 'main'),
+up(d, a) AS (SELECT fscode, fscode FROM t UNION SELECT up.d, t.tbgrouping FROM up JOIN t ON t.fscode = up.a WHERE t.tbgrouping <> ''),
+own AS (SELECT m.xid, m.fscode, sum(opening) AS o, sum(debit) AS d, sum(credit) AS c, count(*) AS n
+        FROM m JOIN l1 USING (xid, account_code) WHERE m.fscode <> '' GROUP BY ALL),
+r AS (SELECT own.xid, up.a AS fscode, sum(own.o) AS o, sum(own.d) AS d, sum(own.c) AS c, sum(own.n) AS n
+      FROM own JOIN up ON up.d = own.fscode GROUP BY ALL),
+sl AS ({STATEMENT_LINES_SQL})
+SELECT sl.xid, sl.fscode, coalesce(r.o, 0)::DECIMAL(20,2) AS opening, coalesce(r.d, 0)::DECIMAL(20,2) AS debit,
+  coalesce(r.c, 0)::DECIMAL(20,2) AS credit,
+  (coalesce(r.o, 0) + coalesce(r.d, 0) - coalesce(r.c, 0))::DECIMAL(20,2) AS closing, coalesce(r.n, 0) AS accounts
+FROM sl LEFT JOIN r USING (xid, fscode)
+"""

@@ -92,3 +92,9 @@ def account_turnover(spark: SparkSession, root: str) -> DataFrame:
     """xid, account_code, debit, credit for known accounts up to the period end."""
     b = Books(spark, root)
     return ops.account_turnover(journal_of(b), acc_ops.build_accounts(b.km, b.kmye), periods_of(b))
+
+
+def entry_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """xid, period, entry_type, entries, lines, debit, credit, unbalanced."""
+    b = Books(spark, root)
+    return ops.entry_type_summary(ops.entry_summary(journal_of(b), account_classes_of(b)))

@@ -38,3 +38,9 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_statement_movements_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(PS.statement_movements(spark, root), duck(root), S.STATEMENT_MOVEMENTS_SQL)

@@ -53,3 +53,9 @@ def test_fingerprint_null_differs_from_empty(spark):
     df = spark.createDataFrame([(None, "a"), ("", "a"), ("a", None), ("a", "")], "x string, y string")
     fps = [r[0] for r in df.select(fingerprint(F.col("x"), F.col("y"))).collect()]
     assert len(set(fps)) == 4
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_entry_type_summary_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(P.entry_type_summary(spark, root), duck(root), J.ENTRY_TYPE_SUMMARY_SQL)
