@@ -105,26 +105,26 @@ def verify_uploads(loaded: DataFrame, journal: DataFrame, accounts: DataFrame, p
     lines = journal.join(loaded.select("xid"), "xid", "left_semi")
     date_txt = F.coalesce(F.col("date").cast("string"), F.lit("null"))
     diff = (F.col("_d") - F.col("_c")).cast(MONEY)
+    # One pass over the lines: totals per (upload, day, voucher, account),
+    # from which the entry, account and day findings are rolled up.
+    base = pin(lines.groupBy("xid", "date", voucher_key().alias("_vk"), "account_code")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c")))
 
-    ent = (lines.groupBy("xid", "date", voucher_key().alias("_vk"))
-           .agg(F.count(F.lit(1)).alias("lines"), sum_money(F.col("debit")).alias("_d"),
-                sum_money(F.col("credit")).alias("_c"))
-           .filter(F.col("_d") != F.col("_c"))
+    def roll(*keys):
+        return base.groupBy(*keys).agg(F.sum("_n").alias("lines"), sum_money(F.col("_d")).alias("_d"),
+                                       sum_money(F.col("_c")).alias("_c"))
+
+    ent = (roll("xid", "date", "_vk").filter(F.col("_d") != F.col("_c"))
            .select("xid", F.lit("unbalanced_entry").alias("rule"),
                    F.concat(date_txt, F.lit(" "), F.col("_vk")).alias("subject"), "lines",
                    diff.alias("difference")))
 
     known = accounts.select("xid", "account_code").distinct()
-    per_acc = lines.groupBy("xid", "account_code").agg(
-        F.count(F.lit(1)).alias("lines"), sum_money(F.col("debit")).alias("_d"),
-        sum_money(F.col("credit")).alias("_c"))
-    unk = per_acc.join(known, ["xid", "account_code"], "left_anti").select(
+    unk = roll("xid", "account_code").join(known, ["xid", "account_code"], "left_anti").select(
         "xid", F.lit("unknown_account").alias("rule"), F.col("account_code").alias("subject"), "lines",
         diff.alias("difference"))
 
-    per_day = lines.groupBy("xid", "date").agg(
-        F.count(F.lit(1)).alias("lines"), sum_money(F.col("debit")).alias("_d"),
-        sum_money(F.col("credit")).alias("_c"))
+    per_day = roll("xid", "date")
     bounds = periods.select("xid", "begin_date", "end_date")
     out = (per_day.join(bounds, "xid", "left")
            .filter(F.col("date").isNull() | ~F.coalesce(

@@ -74,7 +74,9 @@ class Conversion:
         ids = _ids(b.km, b.kmye, b.jzpz)
         period_ok = (self.periods.filter(F.col("begin_date").isNotNull() & F.col("end_date").isNotNull())
                      .select("xid", F.lit(True).alias("_period_ok")))
-        n_lines = self.journal.groupBy("xid").agg(F.count(F.lit(1)).alias("_lines"))
+        # One canonical line per kept raw line: count the kept lines directly.
+        n_lines = (jnl_ops.union_journals(b.jzpz, b.pzk).groupBy("xid")
+                   .agg(F.count(F.lit(1)).alias("_lines")))
         bal_ok = q_ops.check_balance_only(b.jzpz, b.km, b.kmye).select("xid", F.col("accepted").alias("_bal_ok"))
         dup_code = (b.km.groupBy("xid", trim_ws("kmdm")).count().filter(F.col("count") > 1).select("xid"))
         orphan = self.parents.filter(F.col("status").isin("no_parent", "several_parents")).select("xid")
