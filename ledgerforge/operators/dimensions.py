@@ -126,7 +126,7 @@ def map_dimension_balances(balances: DataFrame, trial_balance: DataFrame) -> Dat
         status.alias("status"))
 
 
-def fill_blanks(df: DataFrame, column: str, fallback: Column) -> Column:
+def fill_blanks(column: str, fallback: Column) -> Column:
     """``column`` unless it is null, empty or only ASCII spaces, else ``fallback``."""
     return F.when(is_blank_spaces(column), fallback).otherwise(F.col(column))
 
@@ -134,7 +134,7 @@ def fill_blanks(df: DataFrame, column: str, fallback: Column) -> Column:
 def item_names_filled(xm: DataFrame) -> DataFrame:
     """Items with blank names replaced by their code."""
     code = trim_ws("xmdm")
-    return xm.select("xid", code.alias("item_code"), fill_blanks(xm, "xmmc", code).alias("item_name"))
+    return xm.select("xid", code.alias("item_code"), fill_blanks("xmmc", code).alias("item_name"))
 
 
 def unknown_item_balances(xmye: DataFrame, xm: DataFrame, km: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ is reduced before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.sequence import number_within
+from ledgerforge.functions.text import trim_ws
 
 ROLE_CURRENT, ROLE_SUBSEQUENT, ROLE_PRIOR = 0, 1, -1
 
@@ -148,9 +149,6 @@ def diff_report(diff: DataFrame) -> DataFrame:
 def reupload_changes(journal_fp: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines kept, added and removed by each re-upload against the previous
     upload of the same project, role and fiscal year (multiset comparison)."""
-    from pyspark.sql import Window
-
-    from ledgerforge.functions.text import trim_ws
     books = catalog.filter(F.col("projectid").isNotNull()).select(
         "xid", "projectid", "periodtype", trim_ws("ztyear").alias("_y"))
     # A window over the catalog only: one group is the uploads of one set of books.

@@ -28,11 +28,6 @@ from ledgerforge.sources.books import Books
 # Conversion stages in the order they are checked.
 STAGES = ["period", "balance", "accounts", "dimensions"]
 
-# Canonical tables written per ledger.
-LEDGER_TABLES = ["fiscal_periods", "dimension_types", "dimension_items", "accounts", "journal",
-                 "links", "dimension_balances", "trial_balance"]
-
-
 def _flag(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 

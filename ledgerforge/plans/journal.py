@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerforge.operators import accounts as acc_ops
 from ledgerforge.operators import catalog as cat_ops

@@ -70,19 +70,23 @@ def load_raw_tables(spark: SparkSession, paths: Sequence[str], fmt: str = "parqu
                     ledger_pattern: str = r"/([^/]+)/[^/]*$") -> DataFrame:
     """One raw table of many ledgers from per-ledger extract files.
 
-    Files may have different columns; Parquet schemas are merged and JSON
-    fields unioned, a column missing from a file reading as null. Column
+    Files may have different columns: each path (one folder per layout) is
+    read on its own, Parquet schemas merged within it, and the layouts are
+    unioned by name, a column missing from a layout reading as null. Column
     names are lower-cased. The ledger comes from the file's folder name.
     A file without rows contributes nothing, so an empty file is the same
     as an absent table.
     """
-    reader = spark.read
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
-    df = reader.format(fmt).load(list(paths))
-    df = df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns],
-                   F.regexp_extract(F.col("_metadata.file_path"), ledger_pattern, 1).alias("ledger"))
-    return df
+    out = None
+    for path in paths:
+        reader = spark.read
+        if fmt == "parquet":
+            reader = reader.option("mergeSchema", "true")
+        df = reader.format(fmt).load(path)
+        df = df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns],
+                       F.regexp_extract(F.col("_metadata.file_path"), ledger_pattern, 1).alias("ledger"))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
 
 
 def table_presence(df: DataFrame, table: str) -> DataFrame:

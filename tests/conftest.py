@@ -36,7 +36,10 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
 
 
 def duck(root: str):
