@@ -39,9 +39,11 @@ class LedgerStore:
 
     def replace_ledgers(self, table: str, df: DataFrame, ledgers: DataFrame) -> None:
         """Replace the partitions of ``ledgers`` (a DataFrame of ``xid``) with ``df``."""
+        existed = self.exists(table)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.key).parquet(self.path(table)))
-        if not self.exists(table):
+        if not existed:
+            # A new table holds no earlier rows that could survive.
             return
         empty = ledgers.select(self.key).distinct().join(df.select(self.key).distinct(), self.key, "left_anti")
         stored = self.read(table).select(self.key).distinct()

@@ -56,11 +56,11 @@ def discover_tables(spark: SparkSession, root: str, extensions: Sequence[str] =
     ledgers = (files.select("ledger").distinct().join(manifest, "ledger", "left").join(has_kept, "ledger", "left"))
     reason = (F.when(F.col("_m").isNull(), F.lit("no manifest"))
               .when(F.col("_k").isNull(), F.lit("no table files")))
-    judged = ledgers.select("ledger", reason.alias("reason"))
-    ok = judged.filter(F.col("reason").isNull()).select("ledger")
+    assessed = ledgers.select("ledger", reason.alias("reason"))
+    ok = assessed.filter(F.col("reason").isNull()).select("ledger")
     accepted = kept.join(ok, "ledger").select("ledger", "table_name", "path", F.lit(True).alias("accepted"),
                                               F.lit(None).cast("string").alias("reason"))
-    rejected = judged.filter(F.col("reason").isNotNull()).select(
+    rejected = assessed.filter(F.col("reason").isNotNull()).select(
         "ledger", F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("string").alias("path"),
         F.lit(False).alias("accepted"), "reason")
     return accepted.unionByName(rejected)

@@ -36,7 +36,7 @@ def spark_rows(df):
 def diff_report(a: Counter, b: Counter, limit: int = 8) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only spark ({sum((a - b).values())}): {only_a}\nonly oracle ({sum((b - a).values())}): {only_b}"
+    return f"only spark ({sum((a - b).values())}): {only_a}\nonly sql ({sum((b - a).values())}): {only_b}"
 
 
 def assert_same(df, con, sql: str):

@@ -33,7 +33,6 @@ def test_catalog_matches_sql(spark, request, which, job, sql):
 
 
 def test_dedupe_is_idempotent(spark, odd_dir):
-    once = C.dedupe_uploads(P.Books(spark, odd_dir).uploads) if hasattr(P, "Books") else None
     from ledgerforge.sources.books import Books
     once = C.dedupe_uploads(Books(spark, odd_dir).uploads)
     twice = C.dedupe_uploads(once)
