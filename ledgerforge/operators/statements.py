@@ -189,6 +189,13 @@ def statement_movements(lines: DataFrame, tbm: DataFrame, accounts: DataFrame, t
                     F.coalesce(F.col("_n"), z).cast("bigint").alias("accounts"))
 
 
+def account_activity_gaps(tbm: DataFrame) -> DataFrame:
+    """Accounts (occurring once in the chart) with a non-zero opening and no
+    debit or credit movement in the period: balances carried without activity."""
+    return (tbm.filter((F.col("opening") != 0) & (F.col("debit") == 0) & (F.col("credit") == 0))
+            .select("xid", "account_code", "fscode", "opening"))
+
+
 def unmapped_accounts(accounts: DataFrame, mapping: DataFrame, journal: DataFrame) -> DataFrame:
     """Level-1 accounts with no statement line, with opening and line count
     (lines on the account and its sub-accounts)."""
@@ -339,3 +346,8 @@ SELECT sl.xid, sl.fscode, coalesce(r.o, 0)::DECIMAL(20,2) AS opening, coalesce(r
   (coalesce(r.o, 0) + coalesce(r.d, 0) - coalesce(r.c, 0))::DECIMAL(20,2) AS closing, coalesce(r.n, 0) AS accounts
 FROM sl LEFT JOIN r USING (xid, fscode)
 """
+
+ACCOUNT_ACTIVITY_GAPS_SQL = f"""
+SELECT xid, account_code, fscode, opening FROM ({TRIAL_BALANCE_WITH_MOVEMENTS_SQL})
+WHERE opening <> 0 AND debit = 0 AND credit = 0
+"""

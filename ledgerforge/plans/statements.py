@@ -75,3 +75,8 @@ def statement_movements(spark: SparkSession, root: str) -> DataFrame:
     tbm = ops.trial_balance_with_movements(acc, trial_balance_of(b), journal_of(b), periods_of(b))
     lines = ops.statement_lines(b.statement_templates, b.km)
     return ops.statement_movements(lines, tbm, acc, b.statement_templates)
+
+
+def account_activity_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """xid, account_code, fscode, opening of accounts with a balance and no movement."""
+    return ops.account_activity_gaps(trial_balance_with_movements(spark, root))

@@ -44,3 +44,9 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_statement_movements_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(PS.statement_movements(spark, root), duck(root), S.STATEMENT_MOVEMENTS_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_account_activity_gaps_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(PS.account_activity_gaps(spark, root), duck(root), S.ACCOUNT_ACTIVITY_GAPS_SQL)
