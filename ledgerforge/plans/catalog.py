@@ -78,3 +78,20 @@ def release_retryable(spark: SparkSession, root: str) -> DataFrame:
 def latest_project_uploads(spark: SparkSession, root: str) -> DataFrame:
     """projectid, periodtype, xid, uploadtime, superseded."""
     return ops.latest_project_uploads(ops.dedupe_uploads(Books(spark, root).uploads))
+
+
+def retire_expired_ledgers(store, log: DataFrame, tables: list[str], as_of: dt.datetime,
+                           keep_days: int = 365) -> DataFrame:
+    """Clear the stored partitions of expired ledgers in ``tables`` of a
+    ``LedgerStore`` and return the catalog that remains (xid, created_at)."""
+    expiry = ops.expire_ledgers(log, as_of, keep_days)
+    gone = expiry.filter("expired").select("xid")
+    for table in tables:
+        store.clear_ledgers(table, gone)
+    return expiry.filter("NOT expired").select("xid", "created_at")
+
+
+def release_retryable_in_store(store, table: str = "outcome_log") -> DataFrame:
+    """Rewrite a stored outcome log without its login failures, making those
+    uploads pending again; returns the rewritten log."""
+    return store.rewrite(table, ops.release_retryable)

@@ -54,6 +54,19 @@ class LedgerStore:
         for value in stale:
             blank.write.mode("overwrite").parquet(f"{self.path(table)}/{self.key}={value}")
 
+    def clear_ledgers(self, table: str, ledgers: DataFrame) -> None:
+        """Empty the partitions of ``ledgers`` in ``table`` by overwriting them
+        with no rows; other ledgers are untouched."""
+        if self.exists(table):
+            self.replace_ledgers(table, self.read(table).limit(0), ledgers)
+
+    def rewrite(self, table: str, transform) -> DataFrame:
+        """Replace ``table`` with ``transform(table)``: the new content is
+        staged first, so the overwrite never reads the files it replaces."""
+        staged = self.stage(f"{table}__next", transform(self.read(table)))
+        staged.write.mode("overwrite").parquet(self.path(table))
+        return self.read(table)
+
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))
 

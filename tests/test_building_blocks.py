@@ -88,3 +88,34 @@ def test_stream_restart_gives_batch_result(spark):
     got = {(r.xid, r.copies, r.first_uploadtime.day) for r in
            dedupe_upload_stream(spark, os.path.join(src, "*"), ckpt, out).collect()}
     assert got == {(1, 3, 2), (2, 1, 6), (3, 1, 7)}
+
+
+def test_retire_expired_ledgers_clears_only_expired(spark):
+    import datetime as dt
+
+    from ledgerforge.plans.catalog import retire_expired_ledgers
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="ledgerforge-retire-test-"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "xid long, v string")
+    store.replace_ledgers("accounts", rows, rows.select("xid"))
+    # made-up outcome log: ledger 1 loaded long ago, 2 recently, 3 never loaded
+    log = spark.createDataFrame(
+        [(1, "loaded", dt.datetime(2020, 1, 1)), (2, "loaded", dt.datetime(2024, 6, 1)),
+         (3, "failed", dt.datetime(2020, 1, 1))], "xid long, outcome string, logged_at timestamp_ntz")
+    kept = retire_expired_ledgers(store, log, ["accounts"], dt.datetime(2024, 6, 30))
+    assert [r.xid for r in kept.collect()] == [2]
+    assert sorted((r.xid, r.v) for r in store.read("accounts").collect()) == [(2, "b"), (3, "c")]
+
+
+def test_release_retryable_rewrites_stored_log(spark):
+    import datetime as dt
+
+    from ledgerforge.plans.catalog import release_retryable_in_store
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="ledgerforge-release-test-"))
+    # made-up log rows: a login failure, another failure and a success
+    t = dt.datetime(2024, 1, 1)
+    log = spark.createDataFrame([(1, "failed", "数据库登录失败", t), (2, "failed", "login failed", t),
+                                 (3, "loaded", None, t)],
+                                "xid long, outcome string, errmsg string, logged_at timestamp_ntz")
+    store.append("outcome_log", log)
+    kept = release_retryable_in_store(store)
+    assert sorted(r.xid for r in kept.collect()) == [2, 3]
