@@ -71,8 +71,9 @@ def load_raw_tables(spark: SparkSession, paths: Sequence[str], fmt: str = "parqu
     """One raw table of many ledgers from per-ledger extract files.
 
     Files may have different columns: each path (one folder per layout) is
-    read on its own, Parquet schemas merged within it, and the layouts are
-    unioned by name, a column missing from a layout reading as null. Column
+    read on its own (Parquet schemas merged within it, CSV by its header),
+    and the layouts are unioned by name, a column missing from a layout
+    reading as null. Column
     names are lower-cased. The ledger comes from the file's folder name.
     A file without rows contributes nothing, so an empty file is the same
     as an absent table.
@@ -82,6 +83,9 @@ def load_raw_tables(spark: SparkSession, paths: Sequence[str], fmt: str = "parqu
         reader = spark.read
         if fmt == "parquet":
             reader = reader.option("mergeSchema", "true")
+        elif fmt == "csv":
+            # Each layout folder carries its own header; values stay text.
+            reader = reader.option("header", "true")
         df = reader.format(fmt).load(path)
         df = df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns],
                        F.regexp_extract(F.col("_metadata.file_path"), ledger_pattern, 1).alias("ledger"))

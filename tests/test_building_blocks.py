@@ -119,3 +119,17 @@ def test_release_retryable_rewrites_stored_log(spark):
     store.append("outcome_log", log)
     kept = release_retryable_in_store(store)
     assert sorted(r.xid for r in kept.collect()) == [2, 3]
+
+
+def test_load_raw_tables_unions_csv_layouts(spark):
+    from ledgerforge.sources.files import load_raw_tables
+    base = tempfile.mkdtemp(prefix="ledgerforge-csv-test-")
+    # made-up journal extracts: one ledger with full dates, one with compact day codes
+    full = spark.createDataFrame([("1", "jzpz", "2021-01-05"), ("2", "jzpz", "2021-02-01")],
+                                 "incno string, volume string, PZ_DATE string")
+    compact = spark.createDataFrame([("7", "jzpz", "21 105")], "incno string, volume string, pzrq string")
+    full.coalesce(1).write.option("header", "true").csv(os.path.join(base, "full", "L1"))
+    compact.coalesce(1).write.option("header", "true").csv(os.path.join(base, "compact", "L2"))
+    df = load_raw_tables(spark, [os.path.join(base, "full", "*"), os.path.join(base, "compact", "*")], fmt="csv")
+    got = sorted((r.ledger, r.incno, r.pz_date, r.pzrq) for r in df.collect())
+    assert got == [("L1", "1", "2021-01-05", None), ("L1", "2", "2021-02-01", None), ("L2", "7", None, "21 105")]
