@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.materialize import pin
 from ledgerforge.functions.text import trim_ws
 from ledgerforge.operators import accounts as acc_ops
 from ledgerforge.operators import catalog as cat_ops
@@ -100,7 +101,8 @@ class Conversion:
 
     def ledger_tables(self) -> dict[str, DataFrame]:
         """The canonical tables, keyed by store table name (all uploads)."""
-        tb = self.trial_balance()
+        # Written as a table and read again by the dimension-balance mapping.
+        tb = pin(self.trial_balance())
         return {
             "fiscal_periods": self.periods,
             "dimension_types": dim_ops.dimension_types(self.books.t_itemclass),
