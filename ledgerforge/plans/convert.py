@@ -124,20 +124,28 @@ def run_conversion(books: Books, store: LedgerStore, as_of: dt.datetime | None =
 
     Outcomes are written first (they decide which ledgers are written), the
     canonical tables of loaded uploads then replace those ledgers'
-    partitions, and finally the outcomes are appended to the store's
-    outcome log. Returns the outcomes of this run, read back from storage.
+    partitions, earlier data of uploads that now fail is cleared, and
+    finally the outcomes are appended to the store's outcome log. Returns
+    the outcomes of this run, read back from storage.
     """
     spark = books.spark
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     conv = Conversion(books)
     outcomes = conv.outcomes()
+    had_ledgers = store.exists("outcome_log")
     done = store.loaded_and_stored()
     if done is not None:
         outcomes = outcomes.join(done, "xid", "left_anti")
     outcomes = store.stage("run_outcomes", outcomes)
     loaded = outcomes.filter(F.col("status") == "loaded").select("xid")
-    for name, table in conv.ledger_tables().items():
+    tables = conv.ledger_tables()
+    for name, table in tables.items():
         store.replace_ledgers(name, table.join(loaded, "xid", "left_semi"), loaded)
+    if had_ledgers:
+        # A failed re-conversion discards what an earlier run stored for that upload.
+        failed = outcomes.filter(F.col("status") == "failed").select("xid")
+        for name in tables:
+            store.clear_ledgers(name, failed)
     log = outcomes.select("xid", F.when(F.col("status") == "loaded", "loaded").otherwise("failed").alias("outcome"),
                           F.col("stage").alias("errmsg"),
                           F.lit(as_of).cast("timestamp_ntz").alias("logged_at"))

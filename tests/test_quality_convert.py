@@ -85,3 +85,22 @@ def test_approx_counts_within_bounds(spark, request, which):
                 assert est == true
             else:
                 assert abs(est - true) <= 0.03 * true
+
+
+def test_rerun_skips_stored_and_failures_leave_nothing(spark, small_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ledgerforge.sinks.ledger_store import LedgerStore
+    from ledgerforge.sources.books import Books
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="ledgerforge-convert-test-"))
+    first = PC.run_conversion(Books(spark, small_dir), store)
+    loaded = {r.xid for r in first.filter("status = 'loaded'").collect()}
+    failed = {r.xid for r in first.filter("status = 'failed'").collect()}
+    stored = {r.xid for r in store.read("accounts").select("xid").distinct().collect()}
+    assert {int(x) for x in stored} == loaded
+    again = PC.run_conversion(Books(spark, small_dir), store)
+    assert {r.xid for r in again.collect()} == failed
+    stored_again = {int(r.xid) for r in store.read("journal").select(F.col("xid")).distinct().collect()}
+    assert not (stored_again & failed)
