@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import substring_dedup, suffix_dedup
+from ledgerforge.llm import jaccard, substring_dedup, suffix_dedup
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -23,3 +23,8 @@ def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
     found = suffix_dedup.remove_repeated_bytes(documents(spark, root).select("doc_id", "text"), width=400)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share 85 % or more of their 4-word shingles."""
+    return jaccard.link_similar(documents(spark, root).select("doc_id", "text"), size=4, percent=85)
