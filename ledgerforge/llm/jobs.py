@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import jaccard, substring_dedup, suffix_dedup
+from ledgerforge.llm import bpe, jaccard, substring_dedup, suffix_dedup, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +30,20 @@ def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share 85 % or more of their 4-word shingles."""
     return jaccard.link_similar(documents(spark, root).select("doc_id", "text"), size=4, percent=85)
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of every document, digested; the vocabulary is ``word_bpe_49k.json`` in TOKENIZER_DIR by default."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = bpe.encode_documents(documents(spark, root), tokenizer)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Probabilities of poor quality and of toxicity for every document, and the verdict."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    labels = labels.withColumn("poor", 1 - F.col("quality"))
+    found = toxicity.score(docs, toxicity.train(docs, labels, ["poor", "toxic"]))
+    return found.withColumn("is_toxic", F.col("p_toxic") >= 0.5)

@@ -73,10 +73,11 @@ def lower_ascii(flat: np.ndarray) -> np.ndarray:
     return table[flat]
 
 
-def word_bounds(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(flat: np.ndarray, offsets: np.ndarray,
+                separators: list[int] = SEPARATORS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each row's first word (with the total at the end)."""
     solid = np.ones(256, bool)
-    solid[SEPARATORS] = False
+    solid[separators] = False
     solid = solid[flat]
     before = np.empty_like(solid)
     before[1:] = solid[:-1]
