@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import bpe, jaccard, substring_dedup, suffix_dedup, toxicity
+from ledgerforge.llm import bpe, jaccard, secrets, substring_dedup, suffix_dedup, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -47,3 +47,11 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     labels = labels.withColumn("poor", 1 - F.col("quality"))
     found = toxicity.score(docs, toxicity.train(docs, labels, ["poor", "toxic"]))
     return found.withColumn("is_toxic", F.col("p_toxic") >= 0.5)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, places and digest of the secrets in every document."""
+    found = secrets.find_secrets(documents(spark, root))
+    count = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    return found.select("doc_id", *count, F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
+                        secrets.written(secrets.in_order(F.concat("base", "linked"))).alias("spans"))
