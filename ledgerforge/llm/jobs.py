@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import bpe, jaccard, secrets, substring_dedup, suffix_dedup, toxicity
+from ledgerforge.llm import bpe, chat, decontaminate, jaccard, secrets, substring_dedup, suffix_dedup, toxicity, urls
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +45,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Probabilities of poor quality and of toxicity for every document, and the verdict."""
     docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
     labels = labels.withColumn("poor", 1 - F.col("quality"))
-    found = toxicity.score(docs, toxicity.train(docs, labels, ["poor", "toxic"]))
+    found = toxicity.score(docs, toxicity.train(docs, labels, ["poor", "toxic"]), keep=["doc_id"])
     return found.withColumn("is_toxic", F.col("p_toxic") >= 0.5)
 
 
@@ -55,3 +55,22 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     count = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
     return found.select("doc_id", *count, F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
                         secrets.written(secrets.in_order(F.concat("base", "linked"))).alias("spans"))
+
+
+def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation that isn't a snapshot of a longer one, rendered for training."""
+    return chat.format_conversations(spark.read.parquet(f"{root}/conversations.parquet"))
+
+
+#: Verdicts on hosts and paths that are settled by hand.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or else by the classifier."""
+    return urls.judge(spark.read.parquet(f"{root}/pages.parquet"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that stand in documents, with the place and the similarity."""
+    return decontaminate.find_leaks(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

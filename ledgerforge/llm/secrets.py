@@ -37,6 +37,8 @@ def spans(text: Column, pattern: str, kind: str, keep: Column | None = None) ->
 def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     """Every finding of each document, as arrays ``base`` and ``linked`` of (start, kind, end).
 
+    ``text_id`` is a hash of the text, for repeated ids.
+
     ``base`` holds labelled values of 8 characters or more, access ids and long
     hexadecimal strings. ``linked`` holds weak candidates (identifiers, bare
     keys, endpoints), each only where a part of another sort begins within
@@ -74,7 +76,7 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     linked = linked.groupBy("doc_id", "text_id").agg(in_order(F.collect_list("part")).alias("linked"))
     linked = linked.select(F.col("doc_id").alias("of"), F.col("text_id").alias("of_text"), "linked")
     return found.join(linked, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_id") == F.col("of_text")), "left").select(
-        "doc_id", "base", F.coalesce("linked", F.array().cast(f"array<{SPAN}>")).alias("linked"))
+        "doc_id", "text_id", "base", F.coalesce("linked", F.array().cast(f"array<{SPAN}>")).alias("linked"))
 
 
 def sort_of(kind: Column) -> Column:

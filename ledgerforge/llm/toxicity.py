@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerforge.llm.vectors import U64, flat_bytes, lower_ascii, word_bounds, word_hashes
 
@@ -159,16 +160,20 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows
                      {c: found[f"is_{c}"].to_numpy() for c in categories})
 
 
-def score(docs: DataFrame, chain: Chain) -> DataFrame:
-    """doc_id and a probability ``p_<category>`` for each category, from all words of every document.
+def score(docs: DataFrame, chain: Chain, keep: list[str] | None = None) -> DataFrame:
+    """Add a probability ``p_<category>`` for each category, from all words of every document.
 
-    Null and empty texts have no words and get the score of the bias alone.
+    ``keep`` names the columns to return besides, all by default; one that has
+    the name of a score is replaced. Null and empty texts have no words and get
+    the score of the bias alone.
     """
     names = [f"p_{c}" for c in chain.categories]
+    keep = [c for c in keep or docs.columns if c not in names]
+    schema = StructType([*docs.select(*keep).schema, *[StructField(n, DoubleType()) for n in names]])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = chain.scores(*word_buckets(batch["text"]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, found.T)], ["doc_id", *names])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], *map(pa.array, found.T)], [*keep, *names])
 
-    return docs.select("doc_id", "text").mapInArrow(judge, "doc_id long, " + ", ".join(f"`{n}` double" for n in names))
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(judge, schema)
