@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerforge.llm import bpe, chat, decontaminate, jaccard, secrets, substring_dedup, suffix_dedup, toxicity, urls
@@ -52,8 +52,11 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts, places and digest of the secrets in every document."""
     found = secrets.find_secrets(documents(spark, root))
-    count = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
-    return found.select("doc_id", *count, F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
                         secrets.written(secrets.in_order(F.concat("base", "linked"))).alias("spans"))
 
 
