@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.materialize import pin
 from ledgerforge.llm.blocks import OTHER, Blocks, leading_bits, shorten
 from ledgerforge.llm.components import components
 from ledgerforge.llm.vectors import (U64, flat_bytes, lower_ascii, prefix_sums, ranges, rolling_hashes, scramble,
@@ -70,8 +71,8 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     def link(family: pa.Table) -> pa.Table:
         return link_family(family, percent)
 
-    linked = (members.select("component", "set_id", "n_shingles", "shingles").groupBy("component")
-              .applyInArrow(link, "set_id long, linked long"))
+    linked = pin(members.select("component", "set_id", "n_shingles", "shingles").groupBy("component")
+                 .applyInArrow(link, "set_id long, linked long"))
     own = found.select("doc_id", "n_shingles", "set_id")
     tied = own.join(linked, "set_id", "left").withColumn("linked", F.coalesce("linked", "set_id"))
     least = tied.filter("n_shingles > 0").groupBy("linked").agg(F.min("doc_id").alias("least"))
