@@ -30,6 +30,8 @@ from ledgerforge.llm.vectors import U64
 
 BLOCK_BYTES = 6 << 20
 OTHER, EARLIER, MIXED = 1, 2, 4
+#: The bits above these hold how many blocks have the key, as a power of two.
+COUNT_SHIFT = 3
 #: The kind of key that comes with its leading bytes, by which it is dealt and sorted first.
 SUFFIX = "suffix"
 ASKS = "bucket int, block int, kind string, size int, keys binary, extra binary"
@@ -148,7 +150,8 @@ def reply(asked: pa.Table) -> pa.Table:
         counts = np.diff(np.append(first, len(keys)))
         flags = np.full(len(keys), EARLIER, np.uint8)
         flags[first] = 0
-        flags |= np.repeat((counts > 1).astype(np.uint8) * OTHER, counts)
+        often = np.ceil(np.log2(counts)).astype(np.uint8) << COUNT_SHIFT
+        flags |= np.repeat((counts > 1) * np.uint8(OTHER) | often, counts)
         if extra is not None:
             extra = extra[order]
             # 0 stands for several values within one block

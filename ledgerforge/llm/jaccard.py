@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.materialize import pin
-from ledgerforge.llm.blocks import OTHER, Blocks, leading_bits, shorten
+from ledgerforge.llm.blocks import COUNT_SHIFT, OTHER, Blocks, leading_bits, shorten
 from ledgerforge.llm.components import components
 from ledgerforge.llm.vectors import (U64, flat_bytes, lower_ascii, prefix_sums, ranges, rolling_hashes, scramble,
                                      span_hashes, word_bounds, word_hashes)
@@ -18,6 +18,8 @@ from ledgerforge.session import work_path
 ASKED = 0.4
 #: Fragments of the global order whose overlaps are counted one after another.
 FRAGMENTS = 16
+#: Sets that one task compares, besides those that all tasks of a family share.
+FAMILY = 2_000
 SETS = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles binary"
 SETS_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
                          ("prefix", pa.list_(pa.int64())), ("shingles", pa.binary())])
@@ -33,13 +35,13 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     repeated ids keep their rows; a null doc_id gets the smallest other id of
     its component, or null.
 
-    The global order of shingles puts those of one document only first, so a
-    document that resembles no other shows it in the part of its set that any
-    similar one would have to share (its prefix). What shares a prefix shingle
-    forms families; within a family the order is cut into fragments whose
-    overlaps are counted separately and summed for each pair. Pairs that are
-    connected already are not counted, so a family of n near copies costs
-    about n comparisons, not n squared.
+    The global order of shingles goes from rare to frequent, so a document that
+    resembles no other shows it in the part of its set that any similar one
+    would have to share (its prefix). What shares a prefix shingle forms
+    families; within a family the order is cut into fragments whose overlaps
+    are counted separately and summed for each pair. Pairs that are connected
+    already are not counted, so a family of n near copies costs about n
+    comparisons, not n squared.
     """
     spark = docs.sparkSession
     blocks = Blocks(docs)
@@ -60,25 +62,65 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     path = work_path(spark, "shingle_sets")
     blocks.each(sets, wrap, SETS, blocks.ask(ask)).write.parquet(path)
     found = spark.read.schema(SETS).parquet(path)
+    linked = link_families(found.filter("prefix is not null"), percent)
+    own = found.select("doc_id", "n_shingles", "set_id")
+    tied = own.join(linked, "set_id", "left").withColumn("linked", F.coalesce("linked", "set_id"))
+    least = tied.filter("n_shingles > 0").groupBy("linked").agg(F.min("doc_id").alias("least"))
+    return tied.join(least, "linked", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
+        .alias("component_id"))
+
+
+def link_families(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``linked``, the smallest set id that it reaches over links, for sets with a shared prefix.
 
-    shared = found.filter("prefix is not null").select("set_id", F.explode("prefix").alias("shingle"))
+    A family of more than ``FAMILY`` sets is dealt to several tasks. Some of
+    its sets, the same for all, go to each of them and tie together what links
+    to them. Sets that are not tied to the largest part after that are compared
+    with the whole family, again in parts, so no link is lost.
+    """
+    shared = sets.select("set_id", F.explode("prefix").alias("shingle"))
     first = shared.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
     first = first.filter("a <> b").select("shingle", "a")
-    families = components(shared.join(first, "shingle").select("a", F.col("set_id").alias("b")))
-    members = (found.filter("prefix is not null").select("set_id", "n_shingles", "shingles")
-               .join(families, F.col("set_id") == F.col("node")).dropDuplicates(["set_id"]))
+    families = pin(components(shared.join(first, "shingle").select("a", F.col("set_id").alias("b"))))
+    parts = families.groupBy("component").agg(F.ceil(F.count("*") / FAMILY).cast("int").alias("parts"))
+    families = families.join(parts, "component")
+    members = pin(sets.select("set_id", "n_shingles", "shingles").join(families, F.col("set_id") == F.col("node"))
+                  .dropDuplicates(["set_id"]).drop("node"))
 
     def link(family: pa.Table) -> pa.Table:
         return link_family(family, percent)
 
-    linked = pin(members.select("component", "set_id", "n_shingles", "shingles").groupBy("component")
-                 .applyInArrow(link, "set_id long, linked long"))
-    own = found.select("doc_id", "n_shingles", "set_id")
-    tied = own.join(linked, "set_id", "left").withColumn("linked", F.coalesce("linked", "set_id"))
-    least = tied.filter("n_shingles > 0").groupBy("linked").agg(F.min("doc_id").alias("least"))
-    return tied.join(least, "linked", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
-        .alias("component_id"))
+    def linked_within(rows: DataFrame, *group: str) -> DataFrame:
+        rows = rows.select(*group, "set_id", "n_shingles", "shingles")
+        return pin(rows.groupBy(*group).applyInArrow(link, "a long, b long"))
+
+    own = F.pmod(F.xxhash64("set_id"), "parts").cast("int")
+    all_parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    to_all = F.pmod(F.xxhash64("set_id", F.lit(1)), 10 * F.col("parts")) == 0
+    dealt = members.withColumn("part", F.explode(F.when((F.col("parts") > 1) & to_all, all_parts).otherwise(F.array(own))))
+    links = linked_within(dealt, "component", "part")
+    large = members.filter("parts > 1")
+    if large.isEmpty():
+        return links.select(F.col("a").alias("set_id"), F.col("b").alias("linked"))
+
+    def labelled(links: DataFrame) -> DataFrame:
+        tied = components(links).select("node", F.col("component").alias("label"))
+        return pin(members.select("component", "set_id").join(tied, F.col("set_id") == F.col("node"), "left")
+                   .select("component", "set_id", F.coalesce("label", "set_id").alias("linked")))
+
+    labels = labelled(links)
+    counts = labels.groupBy("component", "linked").count()
+    largest = counts.groupBy("component").agg(F.max_by("linked", F.struct("count", "linked")).alias("largest"))
+    strays = labels.join(largest, "component").filter("linked <> largest").select("component", "set_id")
+    strays = pin(large.select("set_id").join(strays, "set_id"))
+    slices = strays.groupBy("component").agg(F.ceil(F.count("*") / FAMILY).cast("int").alias("slices"))
+    rows = large.join(slices, "component")
+    ordinary = rows.withColumn("part", own).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    apart = rows.join(strays.select("set_id"), "set_id", "left_semi").withColumn("slice", F.pmod(F.xxhash64("set_id"), "slices").cast("int"))
+    apart = apart.withColumn("part", F.explode(all_parts)).select(ordinary.columns)
+    more = linked_within(ordinary.unionAll(apart), "component", "part", "slice")
+    return labelled(links.unionAll(more)).select("set_id", "linked")
 
 
 LOW = U64(int(ASKED * (1 << 64)))
@@ -121,10 +163,11 @@ def with_prefixes(rows: pa.Table, found: Sets, given: dict, percent: int) -> pa.
     owner = np.repeat(np.arange(len(found.sizes)), found.sizes)
     low = found.shingles < LOW
     values, which = np.unique(found.shingles[low], return_inverse=True)
-    elsewhere = (given["shingle"] & OTHER > 0) | (np.bincount(which, lead[owner[low]], len(values)) > 1) \
-        if len(values) else np.zeros(0, bool)
-    rank = np.full(len(found.shingles), 2, np.int8)
-    rank[low] = elsewhere[which]
+    rank = np.full(len(found.shingles), 99, np.int8)
+    if len(values):
+        flags = given["shingle"]
+        elsewhere = (flags & OTHER > 0) | (np.bincount(which, lead[owner[low]], len(values)) > 1)
+        rank[low] = (elsewhere + (flags >> COUNT_SHIFT))[which]
     order = np.lexsort((found.shingles, rank, owner))
     place = np.arange(len(order)) - found.bounds[:-1][owner]
     prefix = found.sizes - (-(-percent * found.sizes // 100)) + 1
@@ -174,7 +217,7 @@ def link_family(family: pa.Table, percent: int) -> pa.Table:
             group += reached
         waiting = []
         linked[group] = ids[group].min()
-    return pa.table({"set_id": ids, "linked": linked})
+    return pa.table({"a": ids, "b": linked})
 
 
 class Postings:

@@ -49,8 +49,9 @@ def made_up_rows():
 
 
 @pytest.mark.parametrize("block_bytes", [900, 1 << 20])
-@pytest.mark.parametrize("percent", [85, 60])
-def test_components_match_all_pairs(spark, monkeypatch, block_bytes, percent):
+@pytest.mark.parametrize("percent, family", [(85, 2000), (85, 3), (60, 4)])
+def test_components_match_all_pairs(spark, monkeypatch, block_bytes, percent, family):
+    monkeypatch.setattr("ledgerforge.llm.jaccard.FAMILY", family)
     monkeypatch.setattr("ledgerforge.llm.blocks.Blocks.__init__.__defaults__", (block_bytes,))
     rows = made_up_rows()
     got = link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 4, percent).collect()
