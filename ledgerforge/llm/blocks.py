@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.llm.vectors import U64
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 OTHER, EARLIER, MIXED = 1, 2, 4
 #: The bits above these hold how many blocks have the key, as a power of two.
 COUNT_SHIFT = 3

@@ -25,7 +25,7 @@ PLACES = 64
 LEVELS = 3
 #: Rounds that bring 64-bit names down to labels under 8.
 TOSSES = 4
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def parse(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

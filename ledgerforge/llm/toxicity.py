@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerforge.llm.vectors import U64, flat_bytes, lower_ascii, word_bounds, word_hashes
+from ledgerforge.llm.vectors import U64, flat_bytes, lower_ascii, pieces, word_bounds, word_hashes
 
 BITS = 18
 SURE = 5
@@ -145,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows
     rows = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             buckets, bounds = word_buckets(batch["text"])
             parts = [buckets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -172,7 +172,7 @@ def score(docs: DataFrame, chain: Chain, keep: list[str] | None = None) -> DataF
     schema = StructType([*docs.select(*keep).schema, *[StructField(n, DoubleType()) for n in names]])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = chain.scores(*word_buckets(batch["text"]))
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], *map(pa.array, found.T)], [*keep, *names])
 

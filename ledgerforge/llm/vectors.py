@@ -9,9 +9,11 @@ bijective scramble.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 BASE = U64(6364136223846793005)
@@ -66,6 +68,18 @@ def flat_bytes(text: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return flat[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def pieces(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text`` each; a longer text stands alone."""
+    for batch in batches:
+        upto = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(upto):
+            before = upto[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(upto, before + size, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def lower_ascii(flat: np.ndarray) -> np.ndarray:
     """A-Z in lower case, all else unchanged."""
     table = np.arange(256, dtype=np.uint8)
