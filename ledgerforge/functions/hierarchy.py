@@ -31,8 +31,7 @@ def all_prefixes(code: Column) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def closure(edges: DataFrame, keys: Sequence[str], child: str, parent: str,
-            max_rounds: int = 10_000) -> DataFrame:
+def closure(edges: DataFrame, keys: Sequence[str], child: str, parent: str) -> DataFrame:
     """All (descendant, ancestor, distance) pairs reachable by one or more edges.
 
     ``edges`` holds ``keys + [child, parent]``; the graph must be acyclic
@@ -53,7 +52,7 @@ def closure(edges: DataFrame, keys: Sequence[str], child: str, parent: str,
     frontier = step.select(*[F.col(a).alias(k) for k, a in zip(keys, kk)], F.col("_c").alias("descendant"),
                            F.col("_p").alias("ancestor"), F.lit(1).alias("distance")).checkpoint(eager=True)
     parts = [frontier]
-    for _ in range(max_rounds):
+    while True:
         cond = [F.col(k) == F.col(a) for k, a in zip(keys, kk)] + [F.col("ancestor") == F.col("_c")]
         nxt = (frontier.join(step, cond)
                .select(*keys, "descendant", F.col("_p").alias("ancestor"),

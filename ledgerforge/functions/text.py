@@ -41,4 +41,4 @@ def ascii_alnum(col: Column) -> Column:
 def integer_text(col: Column | str) -> Column:
     """Integer value of text trimmed of white space; null when not an integer."""
     t = trim_ws(col)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,9}$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))

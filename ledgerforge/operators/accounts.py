@@ -181,6 +181,20 @@ def account_dimension_types(accounts: DataFrame, xmye: DataFrame, xm: DataFrame,
                     F.coalesce(F.size("_t"), F.lit(0)).cast("int").alias("type_count"))
 
 
+def finish_accounts(accounts: DataFrame, parents: DataFrame, classes: DataFrame, types: DataFrame) -> DataFrame:
+    """Accounts with parent, inherited closing class and dimension types.
+
+    ``parents`` is ``resolve_parents``, ``classes`` is ``inherit_classes`` and
+    ``types`` is ``account_dimension_types``. An account without a valid level
+    has no parent and class 0.
+    """
+    nodes = parents.select("xid", "account_code", "level", "parent_code").join(classes, ["xid", "account_code", "level"])
+    j = accounts.join(nodes, ["xid", "account_code", "level"], "left").join(types, ["xid", "account_code"], "left")
+    return j.select("xid", "account_code", "account_name", "level", "is_leaf", "parent_code",
+                    F.coalesce("syjz", F.lit(0)).alias("syjz"), F.coalesce("types", F.lit("")).alias("types"),
+                    F.coalesce("type_count", F.lit(0)).alias("type_count"), "opening", "debit", "credit", "opening_qty")
+
+
 # --------------------------------------------------------------------------- SQL definitions
 
 _TRIM = "regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"

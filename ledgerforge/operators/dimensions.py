@@ -9,6 +9,8 @@ tables use. Joins are keyed by (upload, combination id) or
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from ledgerforge.functions.fingerprint import with_fingerprint_column
 from ledgerforge.functions.hierarchy import proper_prefixes
 from ledgerforge.functions.numeric import RAW, money_or_zero
 from ledgerforge.functions.text import is_blank_spaces, is_blank_ws, trim_ws
-from ledgerforge.schemas import DIMENSION_CLASS_COLUMNS
 
 LINK_FINGERPRINT_FIELDS = ["account_code", "item_code", "fdetailid", "data_year"]
 
@@ -68,10 +69,10 @@ def unpivot_dimensions(itemdetail: DataFrame, fzye: DataFrame, itemclass: DataFr
     value), then joined to the combination's balance rows. Amounts repeat
     for each class of a combination.
     """
-    fcols = [f"f{i}" for i in range(1, DIMENSION_CLASS_COLUMNS + 1)]
+    fcols = [c for c in itemdetail.columns if re.fullmatch(r"f[0-9]+", c)]
     long = itemdetail.unpivot(["xid", "fdetailid"], fcols, "_col", "_raw")
     long = long.filter(~is_blank_ws("_raw")).select(
-        "xid", "fdetailid", F.substring("_col", 2, 3).cast("int").alias("class_id"),
+        "xid", "fdetailid", F.expr("substring(_col, 2)").cast("int").alias("class_id"),
         trim_ws("_raw").alias("item_code"))
     declared = itemclass.select("xid", F.col("fitemclassid").alias("class_id")).distinct()
     long = long.join(declared, ["xid", "class_id"], "left_semi")

@@ -221,11 +221,24 @@ def entry_summary(journal: DataFrame, account_classes: DataFrame) -> DataFrame:
         "lines", "debit", "credit", (F.col("debit") == F.col("credit")).alias("balanced"))
 
 
+def finish_journal(journal: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each line with its entry's number and type (``entry_summary``) and its fingerprint.
+
+    The type replaces the default 1; lines without a date take those of their
+    undated entry.
+    """
+    found = entries.select(F.col("xid").alias("_x"), F.col("date").alias("_d"), F.col("voucher_key").alias("_v"),
+                           "entry_no", F.col("entry_type").alias("_type"))
+    same = (F.col("xid") == F.col("_x")) & F.col("date").eqNullSafe(F.col("_d")) & voucher_key().eqNullSafe(F.col("_v"))
+    lines = with_fingerprint(journal).join(found, same, "left")
+    kept = [c for c in journal.columns if c != "entry_type"]
+    return lines.select(*kept, "entry_no", F.col("_type").alias("entry_type"), "fingerprint")
+
+
 def entry_type_summary(entries: DataFrame) -> DataFrame:
     """Entries, lines and totals per upload, posting month and entry type,
-    from ``entry_summary`` rows (entries without a date are left out)."""
-    return (entries.filter(F.col("date").isNotNull())
-            .groupBy("xid", (F.year("date") * 100 + F.month("date")).cast("int").alias("period"), "entry_type")
+    from ``entry_summary`` rows (those without a date have a null period)."""
+    return (entries.groupBy("xid", (F.year("date") * 100 + F.month("date")).cast("int").alias("period"), "entry_type")
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("lines").cast("bigint").alias("lines"),
                  sum_money(F.col("debit")).alias("debit"), sum_money(F.col("credit")).alias("credit"),
                  F.count_if(~F.col("balanced")).alias("unbalanced")))
@@ -387,5 +400,5 @@ ENTRY_TYPE_SUMMARY_SQL = f"""
 SELECT xid, CAST(year(date) * 100 + month(date) AS INTEGER) AS period, entry_type, count(*) AS entries,
   sum(lines) AS lines, coalesce(sum(debit), 0)::DECIMAL(20,2) AS debit, coalesce(sum(credit), 0)::DECIMAL(20,2) AS credit,
   count(*) FILTER (WHERE NOT balanced) AS unbalanced
-FROM ({ENTRY_SUMMARY_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+FROM ({ENTRY_SUMMARY_SQL}) GROUP BY ALL
 """

@@ -104,11 +104,17 @@ def append_links(links_fp: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _earlier_only(rows: DataFrame, later: DataFrame, present: DataFrame, item: str) -> DataFrame:
     """For each later upload X of a project, the items of rows held by a
-    smaller upload of the project whose fingerprint X does not hold."""
+    smaller upload of the project whose fingerprint X does not hold.
+
+    Each fingerprint meets the list of its project's uploads once and gives a
+    row only for those that lack it.
+    """
     first = rows.groupBy("projectid", "fingerprint", item).agg(F.min("xid").alias("_m"))
-    cand = (first.join(later.select(F.col("xid").alias("_x"), "projectid"), "projectid")
-            .filter(F.col("_x") > F.col("_m")).select(F.col("_x").alias("xid"), "fingerprint", item))
-    return cand.join(present.select("xid", "fingerprint").distinct(), ["xid", "fingerprint"], "left_anti")
+    holders = present.groupBy("projectid", "fingerprint").agg(F.collect_set("xid").alias("_holders"))
+    uploads = later.groupBy("projectid").agg(F.collect_set("xid").alias("_later"))
+    lacking = F.array_except(F.filter("_later", lambda x: x > F.col("_m")), F.coalesce("_holders", F.array().cast("array<bigint>")))
+    return (first.join(holders, ["projectid", "fingerprint"], "left").join(uploads, "projectid")
+            .select(F.explode(lacking).alias("xid"), "fingerprint", item))
 
 
 def diff_ledgers(journal_fp: DataFrame, sliced_fp: DataFrame, links_fp: DataFrame,
@@ -126,13 +132,13 @@ def diff_ledgers(journal_fp: DataFrame, sliced_fp: DataFrame, links_fp: DataFram
     pz_new = _first_holder(sl, ["projectid"]).select("xid", F.lit("pz_new").alias("kind"),
                                                      F.col("fingerprint").alias("item"))
     pz_old = _earlier_only(sl.withColumn("_i", F.col("fingerprint")), cur,
-                           journal_fp.join(cur, "xid", "left_semi"), "_i").select(
+                           journal_fp.join(cur, "xid"), "_i").select(
         "xid", F.lit("pz_old").alias("kind"), F.col("_i").alias("item"))
     lk = (links_fp.join(proj.select("xid", "projectid"), "xid")
           .select("xid", "projectid", "fingerprint", F.concat("account_code", "item_code").alias("_i")))
     fz_new = (_first_holder(lk, ["projectid"]).join(cur, ["xid", "projectid"], "left_semi")
               .select("xid", F.lit("fz_new").alias("kind"), F.col("_i").alias("item")))
-    fz_old = _earlier_only(lk, cur, lk.join(cur, "xid", "left_semi"), "_i").select(
+    fz_old = _earlier_only(lk, cur, lk.join(cur, ["xid", "projectid"], "left_semi"), "_i").select(
         "xid", F.lit("fz_old").alias("kind"), F.col("_i").alias("item"))
     return pz_new.unionByName(pz_old).unionByName(fz_new).unionByName(fz_old).distinct()
 

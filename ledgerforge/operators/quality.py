@@ -8,7 +8,7 @@ pairing every line of one upload with every line of another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.materialize import pin
@@ -234,23 +234,19 @@ def near_duplicate_uploads(fps: DataFrame, threshold: float = 0.8, bands: int =
         F.col("similarity") >= threshold)
 
 
-def approx_entry_counts(journal_fps: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
+def approx_entry_counts(journal_fps: DataFrame, log_size: int = 16) -> DataFrame:
     """Estimated distinct entries and distinct fingerprints per upload.
 
-    HyperLogLog sketches per upload are merged map-side; uploads whose
-    estimate is small are then counted exactly, so small counts are exact
-    and large ones within a few percent.
+    Theta sketches of up to ``2 ** log_size`` hashes are built map-side and
+    merged in one pass: exact below that many distinct values, within about
+    0.4 % (one standard error) above it.
     """
-    ek = F.concat(F.coalesce(F.col("date").cast("string"), F.lit("N")), F.lit("|"), voucher_key())
-    keyed = journal_fps.select("xid", ek.alias("_e"), "fingerprint")
-    approx = keyed.groupBy("xid").agg(F.approx_count_distinct("_e", rsd).alias("_ae"),
-                                      F.approx_count_distinct("fingerprint", rsd).alias("_af"))
-    small = approx.filter((F.col("_ae") < exact_below) | (F.col("_af") < exact_below)).select("xid")
-    exact = (keyed.join(small, "xid", "left_semi").groupBy("xid")
-             .agg(F.countDistinct("_e").alias("_xe"), F.countDistinct("fingerprint").alias("_xf")))
-    j = approx.join(exact, "xid", "left")
-    return j.select("xid", F.coalesce(F.col("_xe"), F.col("_ae")).cast("double").alias("entries"),
-                    F.coalesce(F.col("_xf"), F.col("_af")).cast("double").alias("fingerprints"))
+    entry = F.concat(F.coalesce(F.col("date").cast("string"), F.lit("N")), F.lit("|"), voucher_key())
+
+    def estimate(col: Column | str) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, log_size)), F.lit(0)).cast("double")
+
+    return journal_fps.groupBy("xid").agg(estimate(entry).alias("entries"), estimate("fingerprint").alias("fingerprints"))
 
 
 # --------------------------------------------------------------------------- SQL definitions

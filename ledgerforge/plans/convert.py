@@ -99,6 +99,17 @@ class Conversion:
                         stage.alias("stage"), count("_acc").alias("accounts"), count("_lines").alias("lines"),
                         count("_links").alias("links"))
 
+    def classes(self) -> DataFrame:
+        return acc_ops.inherit_classes(self.parents, acc_ops.classify_accounts(self.accounts))
+
+    def finished_accounts(self) -> DataFrame:
+        b = self.books
+        types = acc_ops.account_dimension_types(self.accounts, b.xmye, b.xm, b.t_itemclass)
+        return acc_ops.finish_accounts(self.accounts, self.parents, self.classes(), types)
+
+    def finished_journal(self) -> DataFrame:
+        return jnl_ops.finish_journal(self.journal, jnl_ops.entry_summary(self.journal, self.classes()))
+
     def ledger_tables(self) -> dict[str, DataFrame]:
         """The canonical tables, keyed by store table name (all uploads)."""
         # Written as a table and read again by the dimension-balance mapping.
@@ -107,8 +118,8 @@ class Conversion:
             "fiscal_periods": self.periods,
             "dimension_types": dim_ops.dimension_types(self.books.t_itemclass),
             "dimension_items": dim_ops.dimension_items(self.books.xm),
-            "accounts": self.accounts,
-            "journal": jnl_ops.with_fingerprint(self.journal),
+            "accounts": self.finished_accounts(),
+            "journal": self.finished_journal(),
             "links": dim_ops.with_link_fingerprint(self.links),
             "dimension_balances": dim_ops.map_dimension_balances(self.balances, tb),
             "trial_balance": tb,
@@ -119,24 +130,29 @@ def conversion_outcomes(books: Books) -> DataFrame:
     return Conversion(books).outcomes()
 
 
-def run_conversion(books: Books, store: LedgerStore, as_of: dt.datetime | None = None) -> DataFrame:
+OUTCOME = ["xid", "status", "stage", "accounts", "lines", "links"]
+
+
+def run_conversion(books: Books, store: LedgerStore, as_of: dt.datetime | None = None,
+                   verify: bool = False) -> DataFrame:
     """Convert every upload of ``books`` not already loaded and stored.
 
-    Outcomes are written first (they decide which ledgers are written), the
-    canonical tables of loaded uploads then replace those ledgers'
-    partitions, earlier data of uploads that now fail is cleared, and
-    finally the outcomes are appended to the store's outcome log. Returns
-    the outcomes of this run, read back from storage.
+    The canonical tables of loaded uploads replace those ledgers' partitions,
+    and earlier data of uploads that now fail is cleared; with ``verify`` the
+    findings follow. Outcomes are written last, in one write: a run that stops
+    anywhere before has recorded nothing and is simply run again. Returns the
+    outcome of every upload of ``books``, the stored one where it was skipped.
     """
-    spark = books.spark
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     conv = Conversion(books)
-    outcomes = conv.outcomes()
-    had_ledgers = store.exists("outcome_log")
+    everything = store.stage("run_outcomes", conv.outcomes())
+    outcomes, skipped = everything, None
+    had_ledgers = store.exists("accounts") or store.exists("journal")
     done = store.loaded_and_stored()
     if done is not None:
-        outcomes = outcomes.join(done, "xid", "left_anti")
-    outcomes = store.stage("run_outcomes", outcomes)
+        done = store.stage("run_skipped", done.join(everything, "xid", "left_semi"))
+        outcomes = everything.join(done, "xid", "left_anti")
+        skipped = store.stage("run_known", store.latest_outcomes().join(done, "xid", "left_semi").select(*OUTCOME))
     loaded = outcomes.filter(F.col("status") == "loaded").select("xid")
     tables = conv.ledger_tables()
     for name, table in tables.items():
@@ -146,12 +162,12 @@ def run_conversion(books: Books, store: LedgerStore, as_of: dt.datetime | None =
         failed = outcomes.filter(F.col("status") == "failed").select("xid")
         for name in tables:
             store.clear_ledgers(name, failed)
-    log = outcomes.select("xid", F.when(F.col("status") == "loaded", "loaded").otherwise("failed").alias("outcome"),
-                          F.col("stage").alias("errmsg"),
-                          F.lit(as_of).cast("timestamp_ntz").alias("logged_at"))
-    store.append("outcome_log", log)
-    store.append("outcomes", outcomes.select("xid", "status", "stage", "accounts", "lines", "links"))
-    return outcomes.select("xid", "status", "stage", "accounts", "lines", "links")
+    if verify:
+        findings = q_ops.verify_uploads(loaded, conv.journal, conv.accounts, conv.parents, conv.periods)
+        store.replace_ledgers("findings", findings, loaded)
+    store.append("outcomes", outcomes.select(*OUTCOME, F.lit(as_of).cast("timestamp_ntz").alias("logged_at")))
+    outcomes = outcomes.select(*OUTCOME)
+    return outcomes if skipped is None else outcomes.unionByName(skipped)
 
 
 # --------------------------------------------------------------------------- jobs of (spark, root)
@@ -166,6 +182,25 @@ def convert_uploads(spark: SparkSession, root: str, store_path: str | None = Non
     return run_conversion(Books(spark, root), store)
 
 
+def finish_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Convert the books and read back the stored journal: canonical lines with
+    entry number, entry type and fingerprint, for every upload that loads."""
+    return _stored(spark, root, "journal")
+
+
+def finish_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Convert the books and read back the stored accounts: balances with parent,
+    closing class and dimension types, for every upload that loads."""
+    return _stored(spark, root, "accounts")
+
+
+def _stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    store = LedgerStore(spark, work_path(spark, "ledgers"))
+    run_conversion(Books(spark, root), store)
+    rows = store.read(table)
+    return rows.select("xid", *[c for c in rows.columns if c != "xid"])
+
+
 def verify_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Findings of every upload that converts: xid, rule, subject, lines, difference."""
     conv = Conversion(Books(spark, root))

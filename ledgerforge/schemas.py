@@ -37,10 +37,6 @@ RAW_SCHEMAS: dict[str, str] = {
         "kmsx string, yefx int, tbgrouping string, aliases array<string>"),
 }
 
-# Number of dimension-class columns (f1 .. f6) in the combination table.
-DIMENSION_CLASS_COLUMNS = 6
-
-
 
 def columns_of(table: str) -> list[str]:
     """Column names of a raw table, in declared order."""

@@ -10,8 +10,11 @@ repeatable: running the same write again leaves the same content.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerforge.session import ensure_checkpoint_dir
 
@@ -19,10 +22,10 @@ from ledgerforge.session import ensure_checkpoint_dir
 class LedgerStore:
     """Tables under one base path, partitioned by ledger (``xid``)."""
 
-    def __init__(self, spark: SparkSession, base: str, key: str = "xid"):
+    def __init__(self, spark: SparkSession, base: str, key: str = "xid", key_type: str = "bigint"):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.key = key
+        self.key, self.key_type = key, key_type
         ensure_checkpoint_dir(spark)
 
     def path(self, table: str) -> str:
@@ -35,12 +38,19 @@ class LedgerStore:
         return p.getFileSystem(conf).exists(p)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        """The table; a text key such as ``0012`` stays text, whatever its partitions look like."""
+        found = self.spark.read.parquet(self.path(table))
+        if self.key in found.columns and self.key_type != found.schema[self.key].dataType.simpleString():
+            fields = [StructField(f.name, StringType()) if f.name == self.key else f for f in found.schema]
+            typed = self.spark.read.schema(StructType(fields)).parquet(self.path(table))
+            return typed.withColumn(self.key, F.col(self.key).cast(self.key_type))
+        return found
 
     def replace_ledgers(self, table: str, df: DataFrame, ledgers: DataFrame) -> None:
         """Replace the partitions of ``ledgers`` (a DataFrame of ``xid``) with ``df``."""
         existed = self.exists(table)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Rows of one ledger meet in as few tasks as their size allows, so a small one is a single file.
+        (df.hint("rebalance", self.key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.key).parquet(self.path(table)))
         if not existed:
             # A new table holds no earlier rows that could survive.
@@ -52,7 +62,9 @@ class LedgerStore:
         stale = [r[0] for r in empty.join(stored, self.key, "left_semi").collect()]
         blank = df.drop(self.key).limit(0)
         for value in stale:
-            blank.write.mode("overwrite").parquet(f"{self.path(table)}/{self.key}={value}")
+            folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(
+                self.key, str(value))
+            blank.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
 
     def clear_ledgers(self, table: str, ledgers: DataFrame) -> None:
         """Empty the partitions of ``ledgers`` in ``table`` by overwriting them
@@ -71,17 +83,24 @@ class LedgerStore:
         df.write.mode("append").parquet(self.path(table))
 
     def stage(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once and return it read back, so later steps reuse
-        the stored rows instead of recomputing them."""
-        df.write.mode("overwrite").parquet(self.path(table))
-        return self.read(table)
+        """Write ``df`` once under a fresh name and return it read back, so later
+        steps reuse the stored rows and no other run ever changes them."""
+        path = f"{self.path(table)}__{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def latest_outcomes(self) -> DataFrame:
+        """The last recorded outcome of each ledger."""
+        rows = self.read("outcomes")
+        last = rows.groupBy("xid").agg(F.max_by(F.struct(*rows.columns), "logged_at").alias("_o"))
+        return last.select("_o.*")
 
     def loaded_and_stored(self) -> DataFrame | None:
-        """Ledgers recorded as loaded in the outcome log that also hold accounts
-        or journal rows; None for a new store."""
-        if not (self.exists("outcome_log") and (self.exists("accounts") or self.exists("journal"))):
+        """Ledgers recorded as loaded that also hold accounts or journal rows;
+        None for a new store."""
+        if not (self.exists("outcomes") and (self.exists("accounts") or self.exists("journal"))):
             return None
-        logged = self.read("outcome_log").filter(F.col("outcome") == "loaded").select("xid").distinct()
+        logged = self.latest_outcomes().filter(F.col("status") == "loaded").select("xid")
         parts = [self.read(t).select("xid") for t in ("accounts", "journal") if self.exists(t)]
         stored = parts[0]
         for p in parts[1:]:

@@ -23,7 +23,7 @@ class ProjectStore(LedgerStore):
     """Target tables keyed by ``projectid``."""
 
     def __init__(self, spark: SparkSession, base: str):
-        super().__init__(spark, base, key="projectid")
+        super().__init__(spark, base, key="projectid", key_type="string")
 
     def project_rows(self, table: str, project: str) -> DataFrame | None:
         if not self.exists(table):

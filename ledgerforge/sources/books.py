@@ -10,31 +10,16 @@ recomputation, and distinguishes exact repeated lines.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.schemas import RAW_SCHEMAS, schema_of
+from ledgerforge.schemas import RAW_SCHEMAS, columns_of, schema_of
 
 ROW_REF = "_row_ref"
 
 
-def rebalance_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small file (or one with a single huge row group) is read by one or two
-    tasks, which then also evaluate every expression on those rows. Below the
-    default parallelism the rows are redistributed round-robin; a large input
-    already has many splits and is left as it is, so this costs no shuffle at
-    scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash on the row reference: deterministic without the local sort a
-        # round-robin repartition needs.
-        return df.repartition(cores, ROW_REF)
-    return df
-
-
 def _with_row_ref(df: DataFrame) -> DataFrame:
     return df.withColumn(
         ROW_REF,
@@ -56,13 +41,21 @@ class Books:
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(f"no table {name!r} and no folder to read it from")
-            df = (self.spark.read.format(self.fmt).schema(schema_of(name))
-                  .load(f"{self.root}/{name}.{self.fmt}"))
+            df = self._load(name)
             if name == "jzpz":
-                df = rebalance_narrow(_with_row_ref(df))
+                df = _with_row_ref(df)
             self._frames[name] = df
         return self._frames[name]
 
+    def _load(self, name: str) -> DataFrame:
+        path, schema = f"{self.root}/{name}.{self.fmt}", schema_of(name)
+        if name == "t_itemdetail":
+            # One column for each dimension class, as many as the books have.
+            found = self.spark.read.format(self.fmt).load(path).columns
+            more = [c for c in found if re.fullmatch(r"f[0-9]+", c) and c not in columns_of(name)]
+            schema += "".join(f", {c} string" for c in more)
+        return self.spark.read.format(self.fmt).schema(schema).load(path)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
             return self.table(name)
@@ -73,7 +66,6 @@ class Books:
         with ``xid``). A list becomes a filter pushed down to every scan;
         conversion is per upload, so a subset converts exactly as it would
         with all uploads together."""
-        from ledgerforge.schemas import columns_of
         frames = {}
         for name in RAW_SCHEMAS:
             if "xid" not in columns_of(name):

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import integer_text
 from ledgerforge.operators import catalog as cat_ops
-from ledgerforge.operators import quality as q_ops
-from ledgerforge.plans.convert import Conversion, run_conversion
+from ledgerforge.plans.convert import run_conversion
 from ledgerforge.sinks.ledger_store import LedgerStore
 from ledgerforge.sources.books import Books
 from ledgerforge.streaming.changes import run_available
@@ -26,7 +25,8 @@ def ingest_upload_stream(spark: SparkSession, source: str, books: Books, log: Da
     year, and an id above the highest loaded id minus ``lookback``. Each
     micro-batch converts its eligible ids that the store has not processed
     yet (so copies and re-sends convert once), writes their ledgers and
-    outcomes, and appends verification findings of the loaded ones. Returns
+    verification findings and outcomes, in that order, so a batch that
+    stops halfway is repeated whole. Returns
     xid, status, stage of every upload the stream converted.
     """
     settled = log.filter(F.col("outcome").isin(cat_ops.SETTLED_OUTCOMES)).select("xid").distinct()
@@ -34,7 +34,10 @@ def ingest_upload_stream(spark: SparkSession, source: str, books: Books, log: Da
     year = integer_text("ztyear")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cand = (batch.join(settled, "xid", "left_anti")
+        # Copies of an upload may arrive in any order: judge the row that de-duplication keeps.
+        store.append("arrivals", batch.withColumn("_batch", F.lit(batch_id)))
+        arrived = store.read("arrivals").drop("_batch").join(batch.select("xid").distinct(), "xid", "left_semi")
+        cand = (cat_ops.dedupe_uploads(arrived).join(settled, "xid", "left_anti")
                 .filter(F.col("customid").isNotNull() & year.isNotNull() & ((F.lit(as_of.year) - year) < 5)))
         if top is not None:
             cand = cand.filter(F.col("xid") > F.lit(top - lookback))
@@ -44,19 +47,14 @@ def ingest_upload_stream(spark: SparkSession, source: str, books: Books, log: Da
         ids = store.stage("ingest_batch_ids", ids)
         if ids.isEmpty():
             return
-        subset = books.only(ids)
-        outcomes = run_conversion(subset, store)
-        loaded = outcomes.filter(F.col("status") == "loaded").select("xid")
-        conv = Conversion(subset)
-        findings = q_ops.verify_uploads(loaded, conv.journal, conv.accounts, conv.parents, conv.periods)
-        store.append("findings", findings)
+        run_conversion(books.only(ids), store, verify=True)
 
     stream = catalog_stream(spark, source)
     run_available(lambda: stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
                   .trigger(availableNow=True).start())
     if not store.exists("outcomes"):
         return spark.createDataFrame([], "xid bigint, status string, stage string")
-    return store.read("outcomes").select("xid", "status", "stage")
+    return store.latest_outcomes().select("xid", "status", "stage")
 
 
 def _ingest_sql() -> str:

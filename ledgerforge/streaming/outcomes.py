@@ -18,7 +18,7 @@ def daily_outcome_counts_stream(spark: SparkSession, source: str, checkpoint: st
     so exact repeated records and repeated uploads count once, and late
     records update their day. No watermark: nothing is dropped for lateness.
     """
-    log = spark.readStream.schema(schema_of("upload_log")).option("maxFilesPerTrigger", 1).parquet(source)
+    log = spark.readStream.schema(schema_of("upload_log")).parquet(source)
     counts = (log.select(F.to_date("logged_at").alias("day"), "outcome", "xid")
               .dropDuplicates(["day", "outcome", "xid"])
               .groupBy("day", "outcome").agg(F.count(F.lit(1)).alias("uploads")))

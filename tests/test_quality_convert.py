@@ -101,6 +101,6 @@ def test_rerun_skips_stored_and_failures_leave_nothing(spark, small_dir):
     stored = {r.xid for r in store.read("accounts").select("xid").distinct().collect()}
     assert {int(x) for x in stored} == loaded
     again = PC.run_conversion(Books(spark, small_dir), store)
-    assert {r.xid for r in again.collect()} == failed
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
     stored_again = {int(r.xid) for r in store.read("journal").select(F.col("xid")).distinct().collect()}
     assert not (stored_again & failed)
