@@ -24,10 +24,20 @@ PLACES = 64
 #: Two levels of phrases above the first: about 40 bytes each.
 LEVELS = 3
 #: Rounds that bring 64-bit names down to labels under 8.
-TOSSES = 4
+TOSSES = 3
 SLICE_BYTES = 2 << 20
 
 
+def toss(label: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where each label first differs from its left neighbour's, with the bit that it has there."""
+    one = label.dtype.type(1)
+    apart = np.empty_like(label)
+    apart[1:] = label[1:] ^ label[:-1]
+    apart[first] = one
+    lowest = np.bitwise_count((apart & (~apart + one)) - one)
+    return (lowest << np.uint8(1)) | ((label >> lowest.astype(label.dtype)) & one).astype(np.uint8)
+
+
 def parse(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One level: the names of the phrases that the symbols of each row form, and where each row's begin."""
     if not len(names):
@@ -46,11 +56,7 @@ def parse(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first = first[:-1]
     label = names
     for _ in range(TOSSES):
-        # where a label first differs from its left neighbour's, and the bit it has there
-        apart = label ^ np.concatenate([[~label[0]], label[:-1]])
-        apart[first] = U64(1)
-        lowest = np.bitwise_count((apart & (~apart + U64(1))) - U64(1)).astype(U64)
-        label = (lowest << U64(1)) | ((label >> lowest) & U64(1))
+        label = toss(label, first)
     starts = first.copy()
     peak = (label[1:-1] > label[:-2]) & (label[1:-1] >= label[2:])
     starts[1:-1] |= peak & ~first[2:]
@@ -92,7 +98,10 @@ def add_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            more = [pa.array(fingerprints(batch[c]), pa.string()) for c in texts]
+            # a text that stands in several rows or columns is parsed once
+            found = pa.chunked_array([batch[c].fill_null("") for c in texts]).combine_chunks().dictionary_encode()
+            places = pa.array(fingerprints(found.dictionary), pa.string()).take(found.indices)
+            more = [places.slice(i * batch.num_rows, batch.num_rows) for i in range(len(texts))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, *texts.values()])
 
     return rows.mapInArrow(work, schema)
