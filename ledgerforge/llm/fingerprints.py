@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerforge.llm.vectors import U64, byte_values, flat_bytes, prefix_sums, scramble, span_hashes
+from ledgerforge.llm.vectors import U64, byte_values, flat_bytes, pieces, prefix_sums, scramble, span_hashes
 
 PLACES = 64
 #: Two levels of phrases above the first: about 40 bytes each.
@@ -97,7 +97,7 @@ def add_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
     schema = StructType([*rows.schema, *[StructField(name, StringType()) for name in texts.values()]])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, next(iter(texts))):
             # a text that stands in several rows or columns is parsed once
             found = pa.chunked_array([batch[c].fill_null("") for c in texts]).combine_chunks().dictionary_encode()
             places = pa.array(fingerprints(found.dictionary), pa.string()).take(found.indices)

@@ -68,10 +68,10 @@ def flat_bytes(text: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return flat[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of ``text`` each; a longer text stands alone."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``column`` each; a longer text stands alone."""
     for batch in batches:
-        upto = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        upto = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(upto):
             before = upto[at - 1] if at else 0
