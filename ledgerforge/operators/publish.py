@@ -82,7 +82,7 @@ def append_current(sliced_fp: DataFrame, catalog: DataFrame) -> DataFrame:
     current-role upload of the project holds in its period."""
     role = _projects(catalog).filter(F.col("periodtype") == ROLE_CURRENT).select("xid", "projectid")
     return _first_holder(sliced_fp.join(role, "xid"), ["projectid"]).select(
-        "xid", "projectid", "fingerprint", "date", "account_code")
+        "xid", "projectid", "line_id", "fingerprint", "date", "account_code")
 
 
 def append_links(links_fp: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -122,6 +122,13 @@ def _movements_by_prefix(lines: DataFrame, codes: DataFrame) -> DataFrame:
         F.sum("_n").alias("lines"))
 
 
+def _in_period(journal: DataFrame, periods: DataFrame) -> DataFrame:
+    """Lines dated within their upload's fiscal period, both ends included."""
+    bounds = periods.select("xid", "begin_date", "end_date")
+    return (journal.join(bounds, "xid")
+            .filter((F.col("date") >= F.col("begin_date")) & (F.col("date") <= F.col("end_date"))))
+
+
 def trial_balance_with_movements(accounts: DataFrame, tb: DataFrame, journal: DataFrame,
                                  periods: DataFrame) -> DataFrame:
     """Opening, in-period debit and credit (sub-accounts included) and closing
@@ -130,10 +137,7 @@ def trial_balance_with_movements(accounts: DataFrame, tb: DataFrame, journal: Da
             .agg(F.count(F.lit(1)).alias("_k"), F.first("opening").alias("opening"))
             .filter(F.col("_k") == 1).drop("_k"))
     fs = tb.groupBy("xid", "account_code").agg(F.min("fscode").alias("fscode"))
-    bounds = periods.select("xid", "begin_date", "end_date")
-    inper = (journal.join(bounds, "xid")
-             .filter((F.col("date") >= F.col("begin_date")) & (F.col("date") <= F.col("end_date"))))
-    mv = _movements_by_prefix(inper, once)
+    mv = _movements_by_prefix(_in_period(journal, periods), once)
     j = once.join(fs, ["xid", "account_code"], "left").join(mv, ["xid", "account_code"], "left")
     debit = F.coalesce(F.col("debit"), F.lit(0).cast(MONEY))
     credit = F.coalesce(F.col("credit"), F.lit(0).cast(MONEY))
@@ -162,16 +166,22 @@ def statement_rollup(lines: DataFrame, tb: DataFrame, templates: DataFrame, pack
                     F.coalesce(F.col("_a"), F.lit(0)).cast("bigint").alias("accounts"))
 
 
-def statement_movements(lines: DataFrame, tbm: DataFrame, accounts: DataFrame, templates: DataFrame,
-                        pack: str = MAIN_PACK) -> DataFrame:
+def statement_movements(lines: DataFrame, tb: DataFrame, journal: DataFrame, periods: DataFrame,
+                        templates: DataFrame, pack: str = MAIN_PACK) -> DataFrame:
     """Opening, in-period debit and credit, and closing per statement line,
-    summed from level-1 accounts (``trial_balance_with_movements``) and rolled
-    up the template tree to every ancestor line."""
-    level1 = accounts.filter(F.col("level") == 1).select("xid", "account_code").distinct()
-    own = (tbm.join(level1, ["xid", "account_code"], "left_semi").filter(F.col("fscode") != "")
-           .groupBy("xid", "fscode")
-           .agg(F.sum("opening").alias("_o"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c"),
-                F.count(F.lit(1)).alias("_n")))
+    rolled up the template tree to every ancestor line.
+
+    Openings sum the level-1 trial-balance rows, as in ``statement_rollup``. An
+    account's movements (sub-accounts included) count once under each line that
+    it maps to, however many rows the account has.
+    """
+    level1 = tb.filter((F.col("level") == 1) & (F.col("fscode") != ""))
+    per_line = level1.groupBy("xid", "fscode", "account_code").agg(
+        F.sum("opening").alias("_o"), F.count(F.lit(1)).alias("_n"))
+    moved = _movements_by_prefix(_in_period(journal, periods), level1)
+    own = (per_line.join(moved, ["xid", "account_code"], "left").groupBy("xid", "fscode")
+           .agg(F.sum("_o").alias("_o"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c"),
+                F.sum("_n").alias("_n")))
     edges = (pack_lines(templates, pack).filter(F.col("tbgrouping") != "")
              .select("pack", "fscode", "tbgrouping"))
     up = closure(edges, ["pack"], "fscode", "tbgrouping").select(
@@ -332,12 +342,16 @@ FROM b LEFT JOIN p USING (xid, account_code)
 """
 
 STATEMENT_MOVEMENTS_SQL = f"""
-WITH RECURSIVE m AS ({TRIAL_BALANCE_WITH_MOVEMENTS_SQL}),
-l1 AS (SELECT DISTINCT xid, account_code FROM ({_acc_sql()}) WHERE level = 1),
+WITH RECURSIVE tb AS (SELECT * FROM ({TRIAL_BALANCE_SQL}) WHERE level = 1 AND fscode <> ''),
+fp AS ({_periods_sql()}), j AS ({_conformed_sql()}),
+l AS (SELECT j.* FROM j JOIN fp USING (xid) WHERE j.date >= fp.begin_date AND j.date <= fp.end_date),
+m AS (SELECT k.xid, k.fscode, sum(l.debit) AS d, sum(l.credit) AS c
+      FROM (SELECT DISTINCT xid, fscode, account_code FROM tb) k
+      JOIN l ON l.xid = k.xid AND starts_with(l.account_code, k.account_code) GROUP BY ALL),
 t AS (SELECT fscode, tbgrouping FROM statement_templates WHERE pack = 'main'),
 up(d, a) AS (SELECT fscode, fscode FROM t UNION SELECT up.d, t.tbgrouping FROM up JOIN t ON t.fscode = up.a WHERE t.tbgrouping <> ''),
-own AS (SELECT m.xid, m.fscode, sum(opening) AS o, sum(debit) AS d, sum(credit) AS c, count(*) AS n
-        FROM m JOIN l1 USING (xid, account_code) WHERE m.fscode <> '' GROUP BY ALL),
+o AS (SELECT xid, fscode, sum(opening) AS o, count(*) AS n FROM tb GROUP BY ALL),
+own AS (SELECT o.xid, o.fscode, o.o, m.d, m.c, o.n FROM o LEFT JOIN m USING (xid, fscode)),
 r AS (SELECT own.xid, up.a AS fscode, sum(own.o) AS o, sum(own.d) AS d, sum(own.c) AS c, sum(own.n) AS n
       FROM own JOIN up ON up.d = own.fscode GROUP BY ALL),
 sl AS ({STATEMENT_LINES_SQL})

@@ -1,15 +1,29 @@
-"""Catalog jobs: queue state, status and outcome bookkeeping of uploads."""
+"""Catalog jobs: queue state, status and outcome bookkeeping of uploads.
+
+Jobs that change the catalog write it to a ledger store under ``store_path``
+(a fresh one under the shared work folder unless given) and return what the
+store then holds or what was decided for each upload.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerforge.functions.materialize import pin
 from ledgerforge.operators import catalog as ops
+from ledgerforge.session import work_path
+from ledgerforge.sinks.ledger_store import LedgerStore
+from ledgerforge.sinks.project_store import REPLACED_TABLES as LEDGER_TABLES
 from ledgerforge.sources.books import Books
 
 
+def _store(spark: SparkSession, path: str | None) -> LedgerStore:
+    return LedgerStore(spark, path or work_path(spark, "catalog"))
+
+
 def dedupe_uploads(spark: SparkSession, root: str) -> DataFrame:
     """One catalog row per upload id (all catalog columns)."""
     return ops.dedupe_uploads(Books(spark, root).uploads)
@@ -45,18 +59,32 @@ def reconcile_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_outcomes(spark: SparkSession, root: str,
-                    as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+                    as_of: dt.datetime = dt.datetime(2025, 1, 1), store_path: str | None = None) -> DataFrame:
     """xid, outcome, message, recorded_at for every catalogued upload, with
-    the logged failures as the run's errors."""
-    b = Books(spark, root)
+    the logged failures as the run's errors.
+
+    Successes are appended to the store's loaded catalog and failures to its
+    failed list; ledgers of failed uploads are emptied.
+    """
+    b, store = Books(spark, root), _store(spark, store_path)
     errors = b.upload_log.filter("outcome = 'failed'")
-    return ops.record_outcomes(b.uploads, errors, as_of)
+    found = pin(ops.record_outcomes(b.uploads, errors, as_of))
+    failed = found.filter("outcome = 'failed'")
+    for table in LEDGER_TABLES:
+        store.clear_ledgers(table, failed)
+    store.append("failed_uploads", failed.select("xid", "message", "recorded_at"))
+    store.append("loaded_catalog", found.filter("outcome = 'loaded'").select("xid", F.col("recorded_at").alias("created_at")))
+    return found
 
 
-def set_upload_status(spark: SparkSession, root: str) -> DataFrame:
-    """xid, status, projectid, referred after applying the logged updates."""
+def set_upload_status(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Write the catalog back with the logged status updates applied; returns xid, status, projectid, referred."""
     b = Books(spark, root)
-    return ops.set_upload_status(ops.dedupe_uploads(b.uploads), ops.status_updates_from_log(b.upload_log))
+    catalog = ops.dedupe_uploads(b.uploads)
+    status = ops.set_upload_status(catalog, ops.status_updates_from_log(b.upload_log))
+    updated = catalog.drop("datastatus", "projectid").join(status.withColumnRenamed("status", "datastatus"), "xid")
+    written = _store(spark, store_path).overwrite("uploads", updated)
+    return written.select("xid", F.col("datastatus").alias("status"), "projectid", "referred")
 
 
 def lookup_uploads(spark: SparkSession, root: str, ids=None) -> DataFrame:
@@ -65,14 +93,16 @@ def lookup_uploads(spark: SparkSession, root: str, ids=None) -> DataFrame:
 
 
 def expire_ledgers(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 6, 30),
-                   keep_days: int = 365) -> DataFrame:
-    """xid, created_at, expired."""
-    return ops.expire_ledgers(Books(spark, root).upload_log, as_of, keep_days)
+                   keep_days: int = 365, store_path: str | None = None) -> DataFrame:
+    """Empty the store's expired ledgers and leave them out of its loaded catalog; returns xid, created_at, expired."""
+    log, store = Books(spark, root).upload_log, _store(spark, store_path)
+    store.overwrite("loaded_catalog", retire_expired_ledgers(store, log, LEDGER_TABLES, as_of, keep_days))
+    return ops.expire_ledgers(log, as_of, keep_days)
 
 
-def release_retryable(spark: SparkSession, root: str) -> DataFrame:
-    """The outcome log without login failures (all log columns)."""
-    return ops.release_retryable(Books(spark, root).upload_log)
+def release_retryable(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Write the outcome log without login failures and return it (all log columns)."""
+    return _store(spark, store_path).overwrite("outcome_log", ops.release_retryable(Books(spark, root).upload_log))
 
 
 def latest_project_uploads(spark: SparkSession, root: str) -> DataFrame:

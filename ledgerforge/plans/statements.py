@@ -71,10 +71,8 @@ def multi_mapped_accounts(spark: SparkSession, root: str) -> DataFrame:
 def statement_movements(spark: SparkSession, root: str) -> DataFrame:
     """xid, fscode, opening, debit, credit, closing, accounts per statement line."""
     b = Books(spark, root)
-    acc = acc_ops.build_accounts(b.km, b.kmye)
-    tbm = ops.trial_balance_with_movements(acc, trial_balance_of(b), journal_of(b), periods_of(b))
     lines = ops.statement_lines(b.statement_templates, b.km)
-    return ops.statement_movements(lines, tbm, acc, b.statement_templates)
+    return ops.statement_movements(lines, trial_balance_of(b), journal_of(b), periods_of(b), b.statement_templates)
 
 
 def account_activity_gaps(spark: SparkSession, root: str) -> DataFrame:

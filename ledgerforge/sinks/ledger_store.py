@@ -1,11 +1,12 @@
 """Partitioned storage of canonical ledger tables.
 
 Each table is a Parquet folder partitioned by ``xid``. Writing a set of
-ledgers replaces exactly their partitions: Spark's dynamic partition
-overwrite replaces the partitions that receive rows, and a ledger whose new
-content is empty gets its partition overwritten with no rows, so no old
-rows survive. Other ledgers' partitions are never touched. The writes are
-repeatable: running the same write again leaves the same content.
+ledgers replaces exactly their partitions in one write: Spark's dynamic
+partition overwrite replaces the partitions that receive rows, and every
+ledger of the set receives a marker row, so one whose new content is empty
+loses its old rows too. Reading leaves the markers out. Other ledgers'
+partitions are never touched. The writes are repeatable: running the same
+write again leaves the same content.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerforge.session import ensure_checkpoint_dir
 
+#: True on the one row of each written partition that stands for the write, null on all others.
+MARKER = "_written"
+
 
 class LedgerStore:
     """Tables under one base path, partitioned by ledger (``xid``)."""
@@ -43,41 +47,39 @@ class LedgerStore:
         if self.key in found.columns and self.key_type != found.schema[self.key].dataType.simpleString():
             fields = [StructField(f.name, StringType()) if f.name == self.key else f for f in found.schema]
             typed = self.spark.read.schema(StructType(fields)).parquet(self.path(table))
-            return typed.withColumn(self.key, F.col(self.key).cast(self.key_type))
-        return found
+            found = typed.withColumn(self.key, F.col(self.key).cast(self.key_type))
+        return found.filter(F.col(MARKER).isNull()).drop(MARKER) if MARKER in found.columns else found
 
     def replace_ledgers(self, table: str, df: DataFrame, ledgers: DataFrame) -> None:
         """Replace the partitions of ``ledgers`` (a DataFrame of ``xid``) with ``df``."""
-        existed = self.exists(table)
+        markers = ledgers.select(self.key).distinct().withColumn(MARKER, F.lit(True))
+        rows = df.withColumn(MARKER, F.lit(None).cast("boolean")).unionByName(markers, allowMissingColumns=True)
         # Rows of one ledger meet in as few tasks as their size allows, so a small one is a single file.
-        (df.hint("rebalance", self.key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", self.key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.key).parquet(self.path(table)))
-        if not existed:
-            # A new table holds no earlier rows that could survive.
-            return
-        empty = ledgers.select(self.key).distinct().join(df.select(self.key).distinct(), self.key, "left_anti")
-        stored = self.read(table).select(self.key).distinct()
-        # Ledgers whose new content is empty but which still hold rows: a
-        # bounded list (ids of this batch only).
-        stale = [r[0] for r in empty.join(stored, self.key, "left_semi").collect()]
-        blank = df.drop(self.key).limit(0)
-        for value in stale:
-            folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(
-                self.key, str(value))
-            blank.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+
+    def add_rows(self, table: str, df: DataFrame) -> None:
+        """Append ``df`` to the partitions of its ledgers."""
+        (df.withColumn(MARKER, F.lit(None).cast("boolean")).hint("rebalance", self.key)
+         .write.mode("append").partitionBy(self.key).parquet(self.path(table)))
 
     def clear_ledgers(self, table: str, ledgers: DataFrame) -> None:
         """Empty the partitions of ``ledgers`` in ``table`` by overwriting them
         with no rows; other ledgers are untouched."""
         if self.exists(table):
-            self.replace_ledgers(table, self.read(table).limit(0), ledgers)
+            stored = self.read(table)
+            held = ledgers.join(stored.select(self.key).distinct(), self.key, "left_semi")
+            self.replace_ledgers(table, self.spark.createDataFrame([], stored.schema), held)
+
+    def overwrite(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace an unpartitioned ``table`` with ``df``, which is staged first,
+        so that it may read the table, and return it read back."""
+        self.stage(f"{table}__next", df).write.mode("overwrite").parquet(self.path(table))
+        return self.read(table)
 
     def rewrite(self, table: str, transform) -> DataFrame:
-        """Replace ``table`` with ``transform(table)``: the new content is
-        staged first, so the overwrite never reads the files it replaces."""
-        staged = self.stage(f"{table}__next", transform(self.read(table)))
-        staged.write.mode("overwrite").parquet(self.path(table))
-        return self.read(table)
+        """Replace an unpartitioned ``table`` with ``transform(table)``."""
+        return self.overwrite(table, transform(self.read(table)))
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))

@@ -1,17 +1,19 @@
 """Audit-project target tables, partitioned by project.
 
-Publishing replaces a project's partition (current period) or appends rows
+Publishing replaces projects' partitions (current period) or appends rows
 whose fingerprint the project does not hold yet (prior and subsequent
-periods, re-uploads). Only the written project's partition changes. Plain
-Parquet gives no multi-table transaction: each write is repeatable, one
-writer per project is assumed, and the catalog status is written last.
+periods, re-uploads). Only the written projects' partitions change, and any
+number of projects is written at once. Plain Parquet gives no multi-table
+transaction: each write is repeatable, one writer per project is assumed,
+and the catalog status is written last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.materialize import pin
 from ledgerforge.sinks.ledger_store import LedgerStore
 
 # Tables a current-period publish replaces, in publishing order.
@@ -44,5 +46,21 @@ class ProjectStore(LedgerStore):
         self.replace_ledgers(table, df.withColumn("projectid", F.lit(project)), ledgers)
 
     def append_rows(self, table: str, df: DataFrame, project: str) -> None:
-        (df.withColumn("projectid", F.lit(project)).write.mode("append")
-         .partitionBy("projectid").parquet(self.path(table)))
+        self.add_rows(table, df.withColumn("projectid", F.lit(project)))
+
+    def append_unknown(self, table: str, rows: DataFrame, compared: Column | None = None) -> DataFrame:
+        """Append the rows of any projects whose fingerprint their project's
+        table does not hold, and return them.
+
+        ``compared`` restricts which stored rows count, as a condition on the
+        stored row (``held``) and the new one (``new``). The rows are fixed
+        before the write, so a repeated call appends nothing.
+        """
+        if self.exists(table):
+            on = ((F.col("new.projectid") == F.col("held.projectid"))
+                  & (F.col("new.fingerprint") == F.col("held.fingerprint")))
+            on = on if compared is None else on & compared
+            rows = rows.alias("new").join(self.read(table).alias("held"), on, "left_anti")
+        rows = pin(rows)
+        self.add_rows(table, rows)
+        return rows
