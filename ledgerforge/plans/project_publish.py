@@ -66,6 +66,7 @@ def publish_upload(books: Books, target: ProjectStore, staging: LedgerStore, xid
             tables = conv.ledger_tables()
             tables["journal"] = pub_ops.slice_period(tables["journal"], conv.catalog).withColumn(
                 "clientid", F.lit(desc.clientid))
+            tables["links"] = tables["links"].withColumn("data_type", F.lit(role))
             for name in REPLACED_TABLES:
                 target.replace_project(name, _one(tables[name], xid), project)
                 written.append((name, target.project_rows(name, project).count()))

@@ -26,6 +26,9 @@ MARKER = "_written"
 class LedgerStore:
     """Tables under one base path, partitioned by ledger (``xid``)."""
 
+    #: Whether a table's files may differ in their columns.
+    mixed_columns = False
+
     def __init__(self, spark: SparkSession, base: str, key: str = "xid", key_type: str = "bigint"):
         self.spark = spark
         self.base = base.rstrip("/")
@@ -36,14 +39,19 @@ class LedgerStore:
         return f"{self.base}/{table}"
 
     def exists(self, table: str) -> bool:
+        """Whether the table holds any file or partition; a write without rows may leave none."""
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf).exists(p)
+        files = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = files.listStatusIterator(p) if files.exists(p) else None
+        while found is not None and found.hasNext():
+            if found.next().getPath().getName()[0] not in "_.":
+                return True
+        return False
 
     def read(self, table: str) -> DataFrame:
         """The table; a text key such as ``0012`` stays text, whatever its partitions look like."""
-        found = self.spark.read.parquet(self.path(table))
+        found = self.spark.read.option("mergeSchema", self.mixed_columns).parquet(self.path(table))
         if self.key in found.columns and self.key_type != found.schema[self.key].dataType.simpleString():
             fields = [StructField(f.name, StringType()) if f.name == self.key else f for f in found.schema]
             typed = self.spark.read.schema(StructType(fields)).parquet(self.path(table))

@@ -24,6 +24,9 @@ REPLACED_TABLES = ["fiscal_periods", "dimension_types", "dimension_items", "acco
 class ProjectStore(LedgerStore):
     """Target tables keyed by ``projectid``."""
 
+    #: Appended lines and links lack some columns of those that a current-period publish writes.
+    mixed_columns = True
+
     def __init__(self, spark: SparkSession, base: str):
         super().__init__(spark, base, key="projectid", key_type="string")
 

@@ -6,6 +6,8 @@ import pytest
 
 from ledgerforge.operators import catalog as C
 from ledgerforge.plans import catalog as P
+from ledgerforge.session import work_path
+from ledgerforge.sinks.ledger_store import LedgerStore
 from tests.conftest import duck
 from tests.helpers import assert_same
 
@@ -37,3 +39,15 @@ def test_dedupe_is_idempotent(spark, odd_dir):
     once = C.dedupe_uploads(Books(spark, odd_dir).uploads)
     twice = C.dedupe_uploads(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_catalog_changes_are_stored(spark, small_dir):
+    store = LedgerStore(spark, work_path(spark, "catalog-test"))
+    status = P.set_upload_status(spark, small_dir, store.base)
+    stored = store.read("uploads").select("xid", "datastatus", "projectid", "referred")
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, status.collect()), key=str)
+    found = P.record_outcomes(spark, small_dir, store_path=store.base)
+    failed = {r.xid for r in found.filter("outcome = 'failed'").collect()}
+    assert failed and {r.xid for r in store.read("failed_uploads").collect()} == failed
+    kept = P.expire_ledgers(spark, small_dir, store_path=store.base).filter("not expired")
+    assert {r.xid for r in store.read("loaded_catalog").collect()} == {r.xid for r in kept.collect()}

@@ -50,3 +50,11 @@ def test_statement_movements_match_sql(spark, request, which):
 def test_account_activity_gaps_match_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(PS.account_activity_gaps(spark, root), duck(root), S.ACCOUNT_ACTIVITY_GAPS_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_movement_openings_equal_the_rollup(spark, request, which):
+    root = request.getfixturevalue(which)
+    moved = PS.statement_movements(spark, root).select("xid", "fscode", "opening", "accounts")
+    rolled = PS.statement_rollup(spark, root)
+    assert sorted(map(tuple, moved.collect())) == sorted(map(tuple, rolled.collect()))

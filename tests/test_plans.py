@@ -10,7 +10,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 LOOP_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
 
 JOBS = [accounts.resolve_parents, statements.trial_balance, statements.trial_balance_with_movements,
-        journal.monthly_turnover, journal.entry_summary, publish.append_current, publish.diff_ledgers]
+        journal.monthly_turnover, journal.entry_summary, publish.slice_period, publish.diff_ledgers]
 
 
 def _plan(df) -> str:

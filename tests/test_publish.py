@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerforge.operators import publish as O
+from ledgerforge.operators.catalog import dedupe_uploads
 from ledgerforge.plans import publish as P
+from ledgerforge.plans.convert import conversion_outcomes
+from ledgerforge.session import work_path
+from ledgerforge.sinks.project_store import ProjectStore
+from ledgerforge.sources.books import Books
 from tests.conftest import duck
 from tests.helpers import assert_same
 
@@ -32,3 +38,30 @@ CASES = [
 def test_matches_sql(spark, request, which, job, drop, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root).drop(*drop), duck(root), sql)
+
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_repeated_publishing_adds_nothing(spark, small_dir):
+    target = work_path(spark, "repeat")
+    jobs = [P.append_subsequent, P.append_prior, P.append_current, P.append_links]
+    assert sum(job(spark, small_dir, target).count() for job in jobs) > 0
+    assert [job(spark, small_dir, target).count() for job in jobs] == [0, 0, 0, 0]
+    first = _sorted(P.replace_project(spark, small_dir, target))
+    assert first == _sorted(P.replace_project(spark, small_dir, target))
+
+
+def test_requests_follow_their_order(spark, small_dir):
+    """The last request of a project decides its current journal, not the highest upload id."""
+    books = Books(spark, small_dir)
+    loaded = conversion_outcomes(books).filter("status = 'loaded'").select("xid")
+    current = dedupe_uploads(books.uploads).filter("periodtype = 0 and projectid is not null").join(loaded, "xid")
+    pair = current.groupBy("projectid").agg(F.sort_array(F.collect_set("xid")).alias("xids")).filter("size(xids) > 1").first()
+    low, high = pair.xids[:2]
+    target = ProjectStore(spark, work_path(spark, "requests"))
+    requests = spark.createDataFrame([(high, 1), (low, 2), (-1, 3)], "xid long, requested_at int")
+    found = {r.xid: r.status for r in P.publish_requests(books, target, requests).collect()}
+    assert found == {high: 999, low: 999, -1: 998}
+    assert {r.xid for r in target.read("accounts").select("xid").distinct().collect()} == {low}
