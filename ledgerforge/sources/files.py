@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Raw table names kept from an upload folder (lower-cased file stems); any
@@ -33,9 +33,20 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"))
 
 
-def discover_tables(spark: SparkSession, root: str, extensions: Sequence[str] = (".db", ".ini")) -> DataFrame:
+def kept_table(file_name: Column, extensions: Sequence[str] = (".db", ".ini")) -> Column:
+    """The table that a file of this name holds, or null when it isn't kept."""
+    stem = F.lower(F.regexp_replace(file_name, r"\.[^.]*$", ""))
+    ext_ok = F.lit(False)
+    for ext in extensions:
+        ext_ok = ext_ok | file_name.endswith(ext)
+    return F.when(ext_ok & (stem.isin(KNOWN_TABLES) | stem.contains(JOURNAL_STEM)), stem)
+
+
+def discover_tables(files: DataFrame, extensions: Sequence[str] = (".db", ".ini")) -> DataFrame:
     """Kept table files of each ledger folder, and the rejected ledgers.
 
+    ``files`` has ledger, path, file_name and length, as ``list_files`` gives them.
+
     A file is kept when its extension (case as written) is one of
     ``extensions`` and its lower-cased stem is a known table name or
     contains ``jzpz``. A ledger is accepted when it has a non-empty
@@ -43,13 +54,9 @@ def discover_tables(spark: SparkSession, root: str, extensions: Sequence[str] =
     accepted ledger (ledger, table_name, path, accepted=true, reason null),
     and one row per rejected ledger (table_name and path null).
     """
-    files = list_files(spark, root).filter(F.col("ledger") != "")
-    stem = F.lower(F.regexp_replace("file_name", r"\.[^.]*$", ""))
-    ext_ok = F.lit(False)
-    for ext in extensions:
-        ext_ok = ext_ok | F.col("file_name").endswith(ext)
-    known = stem.isin(KNOWN_TABLES) | ((stem != JOURNAL_STEM) & stem.contains(JOURNAL_STEM))
-    kept = files.filter(ext_ok & known).select("ledger", stem.alias("table_name"), "path")
+    files = files.filter(F.col("ledger") != "")
+    kept = (files.select("ledger", kept_table(F.col("file_name"), extensions).alias("table_name"), "path")
+            .filter(F.col("table_name").isNotNull()))
     manifest = (files.filter(F.lower("file_name").endswith(MANIFEST_SUFFIX) & (F.col("length") > 0))
                 .select("ledger").distinct().withColumn("_m", F.lit(True)))
     has_kept = kept.select("ledger").distinct().withColumn("_k", F.lit(True))
