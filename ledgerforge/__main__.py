@@ -14,8 +14,8 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ["accounts", "catalog", "convert", "dimensions", "exports", "journal", "publish", "quality",
-                "statements"]
+PLAN_MODULES = ["accounts", "analysis", "catalog", "convert", "dimensions", "exports", "folders", "journal", "publish",
+                "quality", "statements"]
 
 
 def jobs() -> dict:

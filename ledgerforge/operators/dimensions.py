@@ -60,6 +60,17 @@ def dimension_parents(items: DataFrame) -> DataFrame:
     return j.select("xid", "type_code", "item_code", "level", F.col("_best.c").alias("parent_code"))
 
 
+def combination_items(itemdetail: DataFrame, itemclass: DataFrame) -> DataFrame:
+    """xid, fdetailid, class_id and item_code of every filled column of a class that the upload declares."""
+    fcols = [c for c in itemdetail.columns if re.fullmatch(r"f[0-9]+", c)]
+    long = itemdetail.unpivot(["xid", "fdetailid"], fcols, "_col", "_raw")
+    long = long.filter(~is_blank_ws("_raw")).select(
+        "xid", "fdetailid", F.expr("substring(_col, 2)").cast("int").alias("class_id"),
+        trim_ws("_raw").alias("item_code"))
+    declared = itemclass.select("xid", F.col("fitemclassid").alias("class_id")).distinct()
+    return long.join(declared, ["xid", "class_id"], "left_semi")
+
+
 def unpivot_dimensions(itemdetail: DataFrame, fzye: DataFrame, itemclass: DataFrame,
                        periods: DataFrame) -> DataFrame:
     """Dimension links: one row per combination balance and filled class column.
@@ -69,13 +80,7 @@ def unpivot_dimensions(itemdetail: DataFrame, fzye: DataFrame, itemclass: DataFr
     value), then joined to the combination's balance rows. Amounts repeat
     for each class of a combination.
     """
-    fcols = [c for c in itemdetail.columns if re.fullmatch(r"f[0-9]+", c)]
-    long = itemdetail.unpivot(["xid", "fdetailid"], fcols, "_col", "_raw")
-    long = long.filter(~is_blank_ws("_raw")).select(
-        "xid", "fdetailid", F.expr("substring(_col, 2)").cast("int").alias("class_id"),
-        trim_ws("_raw").alias("item_code"))
-    declared = itemclass.select("xid", F.col("fitemclassid").alias("class_id")).distinct()
-    long = long.join(declared, ["xid", "class_id"], "left_semi")
+    long = combination_items(itemdetail, itemclass)
     bal = fzye.select("xid", "fdetailid", trim_ws("kmdm").alias("account_code"),
                       F.coalesce(F.col("ncye"), F.lit(0).cast(RAW)).cast(RAW).alias("opening"),
                       F.coalesce(F.col("jfje1"), F.lit(0).cast(RAW)).cast(RAW).alias("debit"),

@@ -2,9 +2,8 @@
 
 Level-1 accounts map to leaf lines of a statement template by exact name,
 or, failing that, through the template's alias lists. Every account then
-takes the line of the mapped level-1 code that prefixes it. The template is
-a fixed rule table (it does not grow with the books), which is the one side
-these operators broadcast without a run-time size check.
+takes the line of the mapped level-1 code that prefixes it. Spark decides by
+size whether to broadcast the template.
 """
 
 from __future__ import annotations
@@ -51,7 +50,7 @@ def map_by_name(accounts: DataFrame, templates: DataFrame, pack: str = MAIN_PACK
     """Level-1 accounts matched to leaf lines of exactly the same name."""
     leaves = (pack_lines(templates, pack).filter(F.col("ismx") == 1)
               .select(F.col("fsname").alias("account_name"), "fscode", "yefx", "kmsx"))
-    return _level1(accounts).join(F.broadcast(leaves), "account_name").select(
+    return _level1(accounts).join(leaves, "account_name").select(
         "xid", "account_code", "account_name", "fscode", "yefx", "kmsx").distinct()
 
 
@@ -70,7 +69,7 @@ def map_by_alias(accounts: DataFrame, templates: DataFrame, pack: str = MAIN_PAC
     unmatched = _level1(accounts).join(by_name.select("xid", "account_name").distinct(),
                                        ["xid", "account_name"], "left_anti")
     targets = alias_targets(templates, pack).withColumnRenamed("alias", "account_name")
-    by_alias = unmatched.join(F.broadcast(targets), "account_name").select(
+    by_alias = unmatched.join(targets, "account_name").select(
         "xid", "account_code", "account_name", "fscode", "yefx", "kmsx", F.lit("alias").alias("source"))
     return by_name.withColumn("source", F.lit("name")).unionByName(by_alias).distinct()
 
@@ -105,7 +104,7 @@ def trial_balance(accounts: DataFrame, mapping: DataFrame, parents: DataFrame) -
         F.lit("").alias("auxiliary_code"))
 
 
-def _movements_by_prefix(lines: DataFrame, codes: DataFrame) -> DataFrame:
+def movements_by_prefix(lines: DataFrame, codes: DataFrame) -> DataFrame:
     """Debit, credit and line count of each code and all codes it prefixes.
 
     Lines are summed per (xid, account_code) first; each sum then adds to
@@ -122,7 +121,7 @@ def _movements_by_prefix(lines: DataFrame, codes: DataFrame) -> DataFrame:
         F.sum("_n").alias("lines"))
 
 
-def _in_period(journal: DataFrame, periods: DataFrame) -> DataFrame:
+def in_period(journal: DataFrame, periods: DataFrame) -> DataFrame:
     """Lines dated within their upload's fiscal period, both ends included."""
     bounds = periods.select("xid", "begin_date", "end_date")
     return (journal.join(bounds, "xid")
@@ -137,7 +136,7 @@ def trial_balance_with_movements(accounts: DataFrame, tb: DataFrame, journal: Da
             .agg(F.count(F.lit(1)).alias("_k"), F.first("opening").alias("opening"))
             .filter(F.col("_k") == 1).drop("_k"))
     fs = tb.groupBy("xid", "account_code").agg(F.min("fscode").alias("fscode"))
-    mv = _movements_by_prefix(_in_period(journal, periods), once)
+    mv = movements_by_prefix(in_period(journal, periods), once)
     j = once.join(fs, ["xid", "account_code"], "left").join(mv, ["xid", "account_code"], "left")
     debit = F.coalesce(F.col("debit"), F.lit(0).cast(MONEY))
     credit = F.coalesce(F.col("credit"), F.lit(0).cast(MONEY))
@@ -145,6 +144,16 @@ def trial_balance_with_movements(accounts: DataFrame, tb: DataFrame, journal: Da
                     (F.col("opening") + debit - credit).cast(MONEY).alias("closing"))
 
 
+def lines_above(templates: DataFrame, pack: str = MAIN_PACK) -> DataFrame:
+    """Each line (fscode) with itself and every line above it in the template tree (_to)."""
+    edges = (pack_lines(templates, pack).filter(F.col("tbgrouping") != "")
+             .select("pack", "fscode", "tbgrouping"))
+    up = closure(edges, ["pack"], "fscode", "tbgrouping").select(
+        F.col("descendant").alias("fscode"), F.col("ancestor").alias("_to"))
+    selfs = pack_lines(templates, pack).select("fscode", F.col("fscode").alias("_to"))
+    return up.unionByName(selfs).distinct()
+
+
 def statement_rollup(lines: DataFrame, tb: DataFrame, templates: DataFrame, pack: str = MAIN_PACK) -> DataFrame:
     """Opening totals per statement line rolled up the template tree.
 
@@ -153,12 +162,7 @@ def statement_rollup(lines: DataFrame, tb: DataFrame, templates: DataFrame, pack
     """
     own = (tb.filter(F.col("level") == 1).groupBy("xid", "fscode")
            .agg(F.sum("opening").alias("_amt"), F.count(F.lit(1)).alias("_n")))
-    edges = (pack_lines(templates, pack).filter(F.col("tbgrouping") != "")
-             .select("pack", "fscode", "tbgrouping"))
-    up = closure(edges, ["pack"], "fscode", "tbgrouping").select(
-        F.col("descendant").alias("fscode"), F.col("ancestor").alias("_to"))
-    selfs = pack_lines(templates, pack).select("fscode", F.col("fscode").alias("_to"))
-    reach = F.broadcast(up.unionByName(selfs).distinct())
+    reach = lines_above(templates, pack)
     rolled = (own.join(reach, "fscode").groupBy("xid", F.col("_to").alias("fscode"))
               .agg(F.sum("_amt").alias("_t"), F.sum("_n").alias("_a")))
     j = lines.select("xid", "fscode").distinct().join(rolled, ["xid", "fscode"], "left")
@@ -178,16 +182,11 @@ def statement_movements(lines: DataFrame, tb: DataFrame, journal: DataFrame, per
     level1 = tb.filter((F.col("level") == 1) & (F.col("fscode") != ""))
     per_line = level1.groupBy("xid", "fscode", "account_code").agg(
         F.sum("opening").alias("_o"), F.count(F.lit(1)).alias("_n"))
-    moved = _movements_by_prefix(_in_period(journal, periods), level1)
+    moved = movements_by_prefix(in_period(journal, periods), level1)
     own = (per_line.join(moved, ["xid", "account_code"], "left").groupBy("xid", "fscode")
            .agg(F.sum("_o").alias("_o"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c"),
                 F.sum("_n").alias("_n")))
-    edges = (pack_lines(templates, pack).filter(F.col("tbgrouping") != "")
-             .select("pack", "fscode", "tbgrouping"))
-    up = closure(edges, ["pack"], "fscode", "tbgrouping").select(
-        F.col("descendant").alias("fscode"), F.col("ancestor").alias("_to"))
-    selfs = pack_lines(templates, pack).select("fscode", F.col("fscode").alias("_to"))
-    reach = F.broadcast(up.unionByName(selfs).distinct())
+    reach = lines_above(templates, pack)
     rolled = (own.join(reach, "fscode").groupBy("xid", F.col("_to").alias("fscode"))
               .agg(F.sum("_o").alias("_o"), F.sum("_d").alias("_d"), F.sum("_c").alias("_c"),
                    F.sum("_n").alias("_n")))
@@ -213,7 +212,7 @@ def unmapped_accounts(accounts: DataFrame, mapping: DataFrame, journal: DataFram
     un = (l1.join(mapping.select("xid", "account_code").distinct(), ["xid", "account_code"], "left_anti")
           .groupBy("xid", "account_code")
           .agg(F.min("account_name").alias("account_name"), sum_money(F.col("opening")).alias("opening")))
-    mv = _movements_by_prefix(journal, un)
+    mv = movements_by_prefix(journal, un)
     j = un.join(mv.select("xid", "account_code", "lines"), ["xid", "account_code"], "left")
     return j.select("xid", "account_code", "account_name", "opening",
                     F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"))

@@ -26,9 +26,10 @@ def discover_tables(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("length", F.lit(0)).alias("length")))
 
 
-def stage_folders(spark: SparkSession, root: str, path: str) -> DataFrame:
+def _stage(spark: SparkSession, root: str, path: str | None) -> DataFrame:
     """Write the records of all ledgers to ``path``/tables, one partition per table, and the
     rejected folders to ``path``/rejected; return the staged records."""
+    path = path or work_path(spark, "staged-folders")
     files, records = _files(spark, root)
     ops.rejected_folders(files).write.parquet(f"{path}/rejected")
     staged = ops.stage_records(files, records)
@@ -36,15 +37,15 @@ def stage_folders(spark: SparkSession, root: str, path: str) -> DataFrame:
     return spark.read.schema(staged.schema).parquet(f"{path}/tables")
 
 
-def stage_upload_folders(spark: SparkSession, root: str) -> DataFrame:
+def stage_upload_folders(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """xid, table_name, column_name, staged_type, row_count, filled, total of every staged table."""
-    return ops.staged_columns(stage_folders(spark, root, work_path(spark, "staged-folders"))).select(
+    return ops.staged_columns(_stage(spark, root, path)).select(
         "xid", "table_name", "column_name", "staged_type", "row_count", "filled", "total")
 
 
-def link_folder_dimensions(spark: SparkSession, root: str) -> DataFrame:
+def link_folder_dimensions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """xid, fdetailid, class_id, type_code, account_code, item_code, opening, debit, credit."""
-    return ops.folder_links(stage_folders(spark, root, work_path(spark, "staged-folders")))
+    return ops.folder_links(_stage(spark, root, path))
 
 
 _NUMBER_TYPES = ", ".join(f"'{t}'" for t in ops.NUMBER_TYPES)

@@ -64,8 +64,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "ledgerforge", *parts, uuid.uuid4().hex])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
