@@ -37,6 +37,12 @@ def _first_holder(rows: DataFrame, group: list[str], key: str = "fingerprint") -
     return rows.join(first, [*group, key]).filter(F.col("xid") == F.col("_first")).drop("_first")
 
 
+def first_requested(rows: DataFrame) -> DataFrame:
+    """Rows whose fingerprint no earlier request (``asked``) brought to their project."""
+    first = rows.groupBy("projectid", "fingerprint").agg(F.min("asked").alias("_first"))
+    return rows.join(first, ["projectid", "fingerprint"]).filter(F.col("asked") == F.col("_first")).drop("_first")
+
+
 def slice_period(journal: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines inside each upload's publish period: begin exclusive (no bound
     when null), end inclusive; uploads without an end give nothing."""

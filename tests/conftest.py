@@ -10,7 +10,8 @@ import pytest
 from ledgerforge.session import build_session
 
 RAW_TABLES = ["uploads", "upload_log", "km", "kmye", "jzpz", "pzk", "xm", "xmye", "t_itemclass",
-              "t_itemdetail", "t_fzye", "statement_templates", "upload_files", "upload_records"]
+              "t_itemdetail", "t_fzye", "statement_templates", "upload_files", "upload_records",
+              "publish_requests"]
 
 
 def data_root() -> str:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerforge.operators import publish as O
-from ledgerforge.operators.catalog import dedupe_uploads
+from ledgerforge.operators.catalog import DEDUPE_UPLOADS_SQL, dedupe_uploads
+from ledgerforge.operators.dimensions import FINGERPRINT_LINKS_SQL
+from ledgerforge.operators.journal import FINGERPRINTED_LINES_SQL
 from ledgerforge.plans import publish as P
-from ledgerforge.plans.convert import conversion_outcomes
+from ledgerforge.plans.convert import CONVERT_UPLOADS_SQL, conversion_outcomes
 from ledgerforge.session import work_path
 from ledgerforge.sinks.project_store import ProjectStore
 from ledgerforge.sources.books import Books
@@ -62,6 +66,51 @@ def test_requests_follow_their_order(spark, small_dir):
     low, high = pair.xids[:2]
     target = ProjectStore(spark, work_path(spark, "requests"))
     requests = spark.createDataFrame([(high, 1), (low, 2), (-1, 3)], "xid long, requested_at int")
-    found = {r.xid: r.status for r in P.publish_requests(books, target, requests).collect()}
+    found = {r.xid: r.status for r in P.publish_requests(books, target, P.catalog_requests(books, requests)).collect()}
     assert found == {high: 999, low: 999, -1: 998}
     assert {r.xid for r in target.read("accounts").select("xid").distinct().collect()} == {low}
+
+
+def publish_one_by_one(con):
+    """Rows (xid, debit, credit) by (project, table) after applying each request in turn."""
+    def rows_by_upload(sql):
+        found = defaultdict(list)
+        for xid, *row in con.sql(sql).fetchall():
+            found[xid].append(row)
+        return found
+
+    lines = rows_by_upload(f"SELECT xid, fingerprint, date, debit, credit FROM ({FINGERPRINTED_LINES_SQL})")
+    links = rows_by_upload(f"SELECT xid, fingerprint, NULL, NULL, NULL FROM ({FINGERPRINT_LINKS_SQL})")
+    bounds = rows_by_upload(f"SELECT xid, periodbegindate, periodenddate FROM ({DEDUPE_UPLOADS_SQL})")
+    loaded = {x for (x,) in con.sql(f"SELECT xid FROM ({CONVERT_UPLOADS_SQL}) WHERE status = 'loaded'").fetchall()}
+    requests = con.sql("SELECT DISTINCT requested_at, request_id, xid, projectid, coalesce(periodtype, 0) FROM publish_requests ORDER BY 1, 2")
+    held = defaultdict(list)
+    for _, _, xid, project, role in requests.fetchall():
+        if project is None or xid not in loaded or role not in (0, 1, -1):
+            continue
+        begin, end = bounds[xid][0]
+        dated = [r for r in lines[xid] if r[1] and end]
+        if role == 0:
+            held[project, "journal"] = [(xid, *r) for r in dated if r[1] <= end and (begin is None or r[1] > begin)]
+            held[project, "links"] = [(xid, *r) for r in links[xid]]
+            continue
+        chosen = [r for r in dated if r[1] > end] if role == 1 else lines[xid]
+        for table, rows in (("journal_subsequent" if role == 1 else "journal_prior", chosen), ("links", links[xid])):
+            known = {r[1] for r in held[project, table]}
+            held[project, table] += [(xid, *r) for r in rows if r[0] not in known]
+    return held
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_publishing_together_equals_one_by_one(spark, request, which):
+    root = request.getfixturevalue(which)
+    want = {}
+    for (project, table), rows in publish_one_by_one(duck(root)).items():
+        for xid in {r[0] for r in rows}:
+            own = [r for r in rows if r[0] == xid]
+            sums = (None, None) if table == "links" else tuple(sum(r[i] or 0 for r in own) for i in (3, 4))
+            want[project, table, xid] = (len(own), *sums)
+    path = work_path(spark, "all-projects")
+    assert want == {tuple(r)[:3]: tuple(r)[3:] for r in P.publish_all_projects(spark, root, path).collect()}
+    if which == "small_dir":
+        assert want == {tuple(r)[:3]: tuple(r)[3:] for r in P.publish_all_projects(spark, root, path).collect()}
