@@ -42,8 +42,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, setting a private one only when none is configured.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins. Only a session without it (a test or a laptop) gets a fresh
-    local folder.
+    always wins. Only a local session without it (a test or a laptop) gets a
+    fresh local folder; on a cluster, whose executors could not share one, the
+    missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ledgerforge-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
