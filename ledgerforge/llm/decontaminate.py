@@ -50,30 +50,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.8) -> Data
     """doc_id, item_id, start (in shingles, from 0) and similarity of the best window for each item in a document.
 
     A window is as long as the item. One that is alike enough must hold one of
-    any fifth of the item's shingles, so a few shingles of each item, joined
-    with those of all documents, give every place where a window can match.
-    These windows are fingerprinted by SimHash; equal blocks find all items
-    within the Hamming radius, and the exact weighted similarity decides.
+    any fifth of the item's shingles, in whatever order its parts stand. So a
+    few shingles of each item are joined with those of all documents, and every
+    window that holds one of them is fingerprinted by SimHash; equal blocks find
+    all items within the Hamming radius, and the exact weighted similarity
+    decides.
 
     Null, empty and shorter texts than five words match nothing. Repeated rows
     give one result.
     """
     items = items.select("item_id", shingles(F.col("text")).alias("item")).filter(F.size("item") > 0).distinct()
     few = F.slice(F.array_sort(F.array_distinct("item")), F.lit(1), F.floor((1 - likeness) * F.size("item") + 1e-9).cast("int") + 1)
-    probes = items.select("item_id", F.size("item").alias("length"), few.alias("few"), F.posexplode("item").alias("within", "shingle"))
-    probes = probes.filter(F.array_contains("few", F.col("shingle"))).select("shingle", "item_id", "length", "within")
+    probes = items.select(F.size("item").alias("length"), F.explode(few).alias("shingle")).distinct()
 
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     places = docs.select("doc_id", "text_id", F.posexplode(shingles(F.col("text"))).alias("place", "shingle"))
-    places = places.join(probes, "shingle").select("doc_id", "text_id", F.struct(
-        F.greatest(F.col("place") - F.col("within"), F.lit(0)).alias("start"), "length").alias("window"))
-    places = places.groupBy("doc_id", "text_id").agg(F.collect_set("window").alias("windows"))
-    places = places.select(F.col("doc_id").alias("of"), F.col("text_id").alias("of_text"), "windows")
+    places = places.join(probes, "shingle").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("place", "length")).alias("places"))
+    places = places.select(F.col("doc_id").alias("of"), F.col("text_id").alias("of_text"), "places")
 
     hit = docs.join(places, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_id") == F.col("of_text")))
-    windows = let(shingles(F.col("text")), lambda found: F.transform("windows", lambda w: F.struct(
+    hit = hit.dropDuplicates(["doc_id", "text_id"])
+    around = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
+        F.sequence(F.greatest(p["place"] - p["length"] + 1, F.lit(0)), p["place"]),
+        lambda start: F.struct(start.alias("start"), p["length"].alias("length"))))))
+    windows = let(shingles(F.col("text")), lambda found: F.transform(around, lambda w: F.struct(
         w["start"].alias("start"), w["length"].alias("length"), F.slice(found, w["start"] + 1, w["length"]).alias("own"))))
-    windows = hit.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.*").distinct()
+    windows = hit.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.*")
     marked = windows.withColumn("mark", simhash(F.col("own")))
     known = items.withColumn("mark", simhash(F.col("item"))).withColumn("length", F.size("item"))
     known = known.select("item_id", "item", "length", F.col("mark").alias("item_mark"), F.explode(blocks(F.col("mark"))).alias("block"))

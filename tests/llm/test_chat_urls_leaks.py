@@ -82,6 +82,10 @@ def test_leaks_match_brute_force(spark):
         for _ in range(i // 15):
             item[rng.randrange(len(item))] = "edit"
         docs.append((i, " ".join(prose(rng.randrange(0, 80)) + item + prose(rng.randrange(0, 80))).title() + "!"))
+    for i in range(15):
+        item = items[i][1].split()
+        for cut in (10, len(item) // 2):
+            docs.append((100 + i + cut * 100, " ".join(prose(i) + item[cut:] + item[:cut] + prose(30))))
     docs.append(docs[7])
     docs_df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("x"))
     items_df = spark.createDataFrame(items, "item_id long, text string").withColumn("doc_id", F.lit(1))
