@@ -10,11 +10,16 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex"]
-#: Parts that mean little alone: a name of a user or client, an unlabelled key, a place to log in.
+#: Parts that mean little alone: a name of a user or client, an unlabelled key, a place to log in, a short labelled value.
 IDENTIFIER = r"(?i:client_id|user_?name|account|login|user)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9@_.-]{3,}"
 KEY = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z/+]{0,39}[0-9])(?=[a-z0-9/+]{0,39}[A-Z])[A-Za-z0-9/+]{40}(?![A-Za-z0-9+/=_-])"
 ENDPOINT = r"[a-z][a-z0-9+.-]{1,15}://[^\x20\x09-\x0D\"'<>]{4,}"
 PARTS = {"identifier": IDENTIFIER, "key": KEY, "endpoint": ENDPOINT}
+WEAK = [*PARTS, "short"]
+#: Keys of any other length, which are often part of a name, an address or a labelled value; an access id is no key.
+ANY_KEY = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z/+]*+[0-9])(?=[a-z0-9/+]*+[A-Z])(?![A-Za-z0-9/+]*AKIA[A-Z0-9]{12})" \
+    r"[A-Za-z0-9/+]{16,}+={0,2}+(?![A-Za-z0-9+/=_-])"
+BARE_KEY = f"({ANY_KEY})|{ENDPOINT}|{IDENTIFIER}|{ASSIGN}"
 SPAN = "struct<start:int,kind:string,end:int>"
 
 
@@ -34,6 +39,13 @@ def spans(text: Column, pattern: str, kind: str, keep: Column | None = None) ->
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def bare_keys(text: Column) -> Column:
+    """Keys of 16 characters or more that stand outside of names, addresses and labelled values."""
+    found = F.arrays_zip(spans(text, BARE_KEY, "key").alias("span"), F.regexp_extract_all(text, F.lit(BARE_KEY), F.lit(1)).alias("value"))
+    found = F.transform(F.filter(found, lambda x: x["value"] != ""), lambda x: x["span"])
+    return F.when(text.rlike(ANY_KEY), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
 def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     """Every finding of each document, as arrays ``base`` and ``linked`` of (start, kind, end).
 
@@ -41,9 +53,10 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
 
     ``base`` holds labelled values of 8 characters or more, access ids and long
     hexadecimal strings. ``linked`` holds weak candidates (identifiers, bare
-    keys, endpoints), each only where a part of another sort begins within
-    ``scope`` characters of it: a key needs an identifier, an access id or an
-    endpoint; an identifier or endpoint needs a key or a labelled value.
+    keys, endpoints, shorter labelled values), each only where a part of another
+    sort begins within ``scope`` characters of it: a key or short value needs an
+    identifier, an access id or an endpoint; an identifier or endpoint needs a
+    key or a labelled value of any length.
 
     The parts are joined by document and by stretches of ``scope`` characters,
     of which only the first and last place of each sort are kept, so a document
@@ -52,13 +65,14 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"))
-    assign = F.filter(F.arrays_zip(spans(F.col("text"), ASSIGN, "assign").alias("span"),
-                                   F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)).alias("value")),
-                      lambda x: F.length(x["value"]) >= 8)
-    base = F.concat(F.transform(assign, lambda x: x["span"]), spans(F.col("text"), ACCESS, "access"),
-                    spans(F.col("text"), HEX, "hex"))
-    weak = F.concat(*[spans(F.col("text"), pattern, kind) for kind, pattern in PARTS.items()])
+    rows = docs.select("doc_id", text.alias("text")).withColumn("labelled", F.arrays_zip(
+        spans(F.col("text"), ASSIGN, "assign").alias("span"), F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)).alias("value")))
+    long = F.transform(F.filter("labelled", lambda x: F.length(x["value"]) >= 8), lambda x: x["span"])
+    short = F.transform(F.filter("labelled", lambda x: F.length(x["value"]) < 8), lambda x: F.struct(
+        x["span"]["start"].alias("start"), F.lit("short").alias("kind"), x["span"]["end"].alias("end")))
+    base = F.concat(long, spans(F.col("text"), ACCESS, "access"), spans(F.col("text"), HEX, "hex"))
+    weak = F.concat(*[spans(F.col("text"), pattern, kind) for kind, pattern in PARTS.items()],
+                    bare_keys(F.col("text")), short)
     found = rows.select("doc_id", F.xxhash64("text").alias("text_id"), in_order(base).alias("base"),
                         in_order(weak).alias("weak"))
 
@@ -68,7 +82,7 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     edges = parts.groupBy("doc_id", "text_id", "stretch", "sort").agg(F.min("start").alias("low"), F.max("start").alias("high"))
     near = edges.select("doc_id", "text_id", F.explode(F.array(*[F.col("stretch") + i for i in (-1, 0, 1)])).alias("stretch"),
                         F.col("sort").alias("other"), "low", "high")
-    weak_parts = parts.filter(F.col("part.kind").isin(*PARTS)).dropDuplicates(["doc_id", "text_id", "part"])
+    weak_parts = parts.filter(F.col("part.kind").isin(*WEAK)).dropDuplicates(["doc_id", "text_id", "part"])
     same = [weak_parts.doc_id.eqNullSafe(near.doc_id), weak_parts.text_id == near.text_id, weak_parts.stretch == near.stretch]
     close = (F.abs(near.low - weak_parts.start) <= scope) | (F.abs(near.high - weak_parts.start) <= scope) \
         | (near.low <= weak_parts.start) & (near.high >= weak_parts.start)
@@ -81,7 +95,7 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
 
 def sort_of(kind: Column) -> Column:
     """What a finding contributes to a credential; a long hexadecimal string may be anything."""
-    return F.when(kind.isin("identifier", "access"), "who").when(kind.isin("key", "assign"), "secret").when(kind == "endpoint", "where")
+    return F.when(kind.isin("identifier", "access"), "who").when(kind.isin("key", "assign", "short"), "secret").when(kind == "endpoint", "where")
 
 
 def complements(a: Column, b: Column) -> Column:
@@ -90,7 +104,7 @@ def complements(a: Column, b: Column) -> Column:
 
 def in_order(found: Column) -> Column:
     """By start, then by kind in the order in which kinds are listed."""
-    listed = F.array(*map(F.lit, [*KINDS, *PARTS]))
+    listed = F.array(*map(F.lit, [*KINDS, *WEAK]))
     keyed = F.transform(found, lambda x: F.struct(x["start"], F.array_position(listed, x["kind"]), x["kind"], x["end"]))
     return F.transform(F.array_sort(keyed), lambda x: F.struct(
         x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
