@@ -1,7 +1,7 @@
 """Exact search for windows of a fixed length that occur more than once in a corpus.
 
-Every window of L symbols is hashed (Rabin-Karp), but most windows need not
-meet their equals one by one:
+Every sub-window of half that length is hashed (Rabin-Karp). Most whole windows
+need neither be hashed nor meet their equals one by one:
 
 * A window's *anchor* is its sub-window of half the length with the least
   hash. Equal windows have equal anchors, and neighbouring windows mostly
