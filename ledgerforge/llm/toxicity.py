@@ -135,7 +135,8 @@ def pick(buckets: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 10_000) -> Chain:
     """Train the chain on at most ``sample_rows`` labelled documents, picked by a hash of their id.
 
-    Only the sample's word buckets come to the driver, about 1 kB a document.
+    Only the sample's word buckets come to the driver, about 1 kB a document. Of
+    documents that share an id, the one with the smallest text counts.
     Rows with a null label or id are not used.
     """
     wanted = labels.select("doc_id", *[F.col(c).cast("double").alias(f"is_{c}") for c in categories])
@@ -143,6 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows
     wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     # at most sample_rows ids and labels, so their broadcast has a fixed bound
     rows = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
+    rows = rows.groupBy(wanted.columns).agg(F.min("text").alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -32,6 +32,16 @@ def test_later_category_uses_earlier_one():
     assert ((chain.scores(buckets, np.arange(901)) > 0.5) == first[:, None].astype(bool)).all()
 
 
+def test_repeated_ids_give_one_training_row(spark, monkeypatch):
+    rows = [(1, f"text {i}") for i in range(50)] + [(2, None), (2, "other words"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    sizes = []
+    monkeypatch.setattr(toxicity, "fit_chain", lambda buckets, bounds, labels: sizes.append(len(bounds) - 1))
+    toxicity.train(docs, labels, ["toxic"])
+    assert sizes == [3]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 7), (None, "", 8), (2, "You idiot", 9), (2, "You idiot", 9)]])
 def test_odd_rows(spark, rows):
     """Made-up rows: blanks, a null id, repeated rows, a column that clashes, and labels for none or one class."""
