@@ -16,7 +16,7 @@ from ledgerforge.session import work_path
 
 #: Share of the hash order whose shingles are asked for; the rest follow them in the global order.
 ASKED = 0.4
-#: Fragments of the global order whose overlaps are counted one after another.
+#: Parts of a set whose overlaps are counted one after another, which bounds the memory.
 FRAGMENTS = 16
 #: Sets that one task compares, besides those that all tasks of a family share.
 FAMILY = 2_000
@@ -38,8 +38,7 @@ def link_similar(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame
     The global order of shingles goes from rare to frequent, so a document that
     resembles no other shows it in the part of its set that any similar one
     would have to share (its prefix). What shares a prefix shingle forms
-    families; within a family the order is cut into fragments whose overlaps
-    are counted separately and summed for each pair. Pairs that are connected
+    families, within which overlaps are counted for each pair. Pairs that are connected
     already are not counted, so a family of n near copies costs about n
     comparisons, not n squared.
     """
@@ -187,7 +186,7 @@ def link_family(family: pa.Table, percent: int) -> pa.Table:
     """The smallest set id that each set of a family can reach over links.
 
     Walks from set to set; each is compared with those that no walk has reached
-    yet. Overlaps are counted fragment by fragment of the global order.
+    yet.
     """
     ids = family["set_id"].to_numpy()
     sizes = family["n_shingles"].to_numpy()
@@ -221,7 +220,7 @@ def link_family(family: pa.Table, percent: int) -> pa.Table:
 
 
 class Postings:
-    """Which of the open members hold each shingle, in fragments of the global order."""
+    """Which of the open members hold each shingle."""
 
     def __init__(self, sets: list[np.ndarray], members: np.ndarray, n_codes: int):
         self.members = members
