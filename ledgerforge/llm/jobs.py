@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import bpe, chat, decontaminate, jaccard, secrets, substring_dedup, suffix_dedup, toxicity, urls
+from ledgerforge.llm import bpe, chat, decontaminate, jaccard, lexical, secrets, sharding, substring_dedup, suffix_dedup, toxicity, urls
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +77,14 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that stand in documents, with the place and the similarity."""
     return decontaminate.find_leaks(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its terms."""
+    return lexical.rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), top=50)
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in 40 shards with near equal numbers of bytes."""
+    found = sharding.shard_documents(documents(spark, root), 40, keep=[])
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
