@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.numeric import RAW
 from ledgerforge.functions.text import is_blank_ws, trim_ws
+from ledgerforge.operators import journal as jnl_ops
+from ledgerforge.schemas import columns_of, type_of
 from ledgerforge.sources.files import MANIFEST_SUFFIX, kept_table
 
 #: Field types that are staged as numbers; all others are text.
@@ -105,3 +107,55 @@ def folder_links(staged: DataFrame) -> DataFrame:
     return combos.join(classes, ["xid", "field"]).join(balances, ["xid", "fdetailid"]).select(
         "xid", F.col("fdetailid").cast("bigint").alias("fdetailid"), "class_id", "type_code", "account_code",
         trim_ws("item").alias("item_code"), "opening", "debit", "credit")
+
+
+def whole_number_of(field: str) -> Column:
+    number = number_of(field)
+    return F.coalesce(F.col("texts")[field].try_cast("bigint"), F.when(number == F.floor(number), number.cast("bigint")))
+
+
+def raw_columns(name: str) -> list[Column]:
+    """The declared columns of raw table ``name`` out of staged records; null where a ledger's file lacks the field."""
+    found = [F.col("xid")]
+    for column in columns_of(name):
+        if column not in ("xid", "volume"):
+            kind = type_of(name, column)
+            value = {"string": text_of, "int": whole_number_of, "bigint": whole_number_of}.get(kind, number_of)(column)
+            found.append(value.try_cast(kind).alias(column))
+    return found
+
+
+def raw_table(staged: DataFrame, name: str) -> DataFrame:
+    """Raw table ``name`` of all staged ledgers, with the columns that books read from tables have."""
+    return staged.filter(F.col("table_name") == name).select(raw_columns(name))
+
+
+def folder_volumes(staged: DataFrame) -> DataFrame:
+    """xid, table_name, full_dates and has_detail of each journal table of the ledgers that have a main one.
+
+    The other journal tables are those that the ledger's volume list names with
+    the prefix ``Jzpz``, the rest in any case. The main table's fields decide
+    the layout.
+    """
+    def has(field: str) -> Column:
+        return F.max(F.map_contains_key("texts", field) | F.map_contains_key("numbers", field))
+
+    main = staged.filter(F.col("table_name") == jnl_ops.MAIN_VOLUME)
+    layouts = main.groupBy("xid").agg(has("kjqj").alias("full_dates"), has("fdetailid").alias("has_detail"))
+    listed = staged.filter(F.col("table_name") == "pzk").select("xid", text_of("pzk_tablename").alias("volume"))
+    listed = listed.filter(F.col("volume").startswith(jnl_ops.EXTRA_VOLUME_PREFIX)).select("xid", F.lower("volume").alias("table_name"))
+    names = listed.unionByName(layouts.select("xid", F.lit(jnl_ops.MAIN_VOLUME).alias("table_name"))).distinct()
+    return names.join(layouts, "xid")
+
+
+def folder_journal(staged: DataFrame) -> DataFrame:
+    """Canonical journal lines of staged ledgers, whichever layout and fields their files have.
+
+    A line's id is made of ledger, table and row number.
+    """
+    rows = staged.filter(F.col("table_name").contains(jnl_ops.MAIN_VOLUME)).join(folder_volumes(staged), ["xid", "table_name"])
+    line_id = F.concat_ws("-", "xid", "table_name", "row_no").alias("line_id")
+    rows = rows.select(*raw_columns("jzpz"), line_id, "full_dates", "has_detail")
+    year = F.trim(F.substring("pzrq", 1, 2)).try_cast("int") + 2000
+    rows = jnl_ops.with_date(rows, F.when(F.col("full_dates"), jnl_ops.full_date()).otherwise(jnl_ops.compact_date(year)))
+    return jnl_ops.conform_lines(rows, F.col("line_id"))

@@ -63,24 +63,32 @@ def union_journals(jzpz: DataFrame, pzk: DataFrame) -> DataFrame:
     return j.filter((F.col("volume") == MAIN_VOLUME) | F.col("_listed").isNotNull()).drop("_listed")
 
 
+def full_date() -> Column:
+    """The posting date of the full layout: the first 10 characters of ``pz_date``."""
+    return F.try_to_date(F.substring(trim_ws("pz_date"), 1, 10), "yyyy-MM-dd")
+
+
+def compact_date(year: Column) -> Column:
+    """The posting date of the compact layout: month and day in characters 3-4 and 5-6 of ``pzrq``."""
+    parts = [year.cast("string"), F.trim(F.substring("pzrq", 3, 2)), F.trim(F.substring("pzrq", 5, 2))]
+    return F.try_to_date(F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2]), "yyyy-M-d")
+
+
+def with_date(lines: DataFrame, date: Column) -> DataFrame:
+    """Add ``date`` and its ``period`` (yyyymm)."""
+    return lines.withColumn("date", date).withColumn("period", (F.year("date") * 100 + F.month("date")).cast("int"))
+
+
 def derive_posting_dates(lines: DataFrame, layouts: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``date`` and ``period`` (yyyymm) to journal lines.
+    """Add ``date`` and ``period`` (yyyymm) to journal lines, and ``has_detail`` of their upload.
 
-    Full-layout uploads read the first 10 characters of ``pz_date`` as
-    yyyy-MM-dd. Compact uploads combine the fiscal year with the month and
-    day in characters 3-4 and 5-6 of ``pzrq``. Anything that is not a real
-    date gives null.
+    Full-layout uploads have whole dates, compact ones take the year from the
+    fiscal period. Anything that is not a real date gives null.
     """
-    facts = layouts.select("xid", "full_dates").join(periods.select("xid", "fiscal_year"), "xid", "left")
-    j = lines.join(facts, "xid", "left")
-    full = F.try_to_date(F.substring(trim_ws("pz_date"), 1, 10), "yyyy-MM-dd")
-    month = F.trim(F.substring("pzrq", 3, 2))
-    day = F.trim(F.substring("pzrq", 5, 2))
-    compact = F.try_to_date(F.concat(F.col("fiscal_year").cast("string"), F.lit("-"), month, F.lit("-"), day),
-                            "yyyy-M-d")
-    date = F.when(F.coalesce(F.col("full_dates"), F.lit(False)), full).otherwise(compact)
-    return (j.withColumn("date", date).drop("full_dates", "fiscal_year")
-            .withColumn("period", (F.year("date") * 100 + F.month("date")).cast("int")))
+    facts = layouts.select("xid", "full_dates", "has_detail").join(periods.select("xid", "fiscal_year"), "xid", "left")
+    is_full = F.coalesce(F.col("full_dates"), F.lit(False))
+    dated = with_date(lines.join(facts, "xid", "left"), F.when(is_full, full_date()).otherwise(compact_date(F.col("fiscal_year"))))
+    return dated.drop("full_dates", "fiscal_year")
 
 
 def _side(col: str = "jd") -> Column:
@@ -130,12 +138,14 @@ def conform_journal(jzpz: DataFrame, pzk: DataFrame, periods: DataFrame,
     """
     layouts = layouts if layouts is not None else journal_layouts(jzpz)
     lines = union_journals(jzpz, pzk)
-    lines = derive_posting_dates(lines, layouts, periods)
-    lines = sign_amounts(split_debit_credit(lines))
-    lines = lines.join(layouts.select("xid", "has_detail"), "xid", "left")
-    return lines.select(
+    return conform_lines(derive_posting_dates(lines, layouts, periods), line_ids(lines))
+
+
+def conform_lines(lines: DataFrame, line_id: Column) -> DataFrame:
+    """The canonical columns of raw lines that have ``date``, ``period`` and ``has_detail``."""
+    return sign_amounts(split_debit_credit(lines)).select(
         "xid",
-        line_ids(lines).alias("line_id"),
+        line_id.alias("line_id"),
         "date", "period",
         F.col("pzh").alias("voucher_no"),
         F.coalesce(F.col("fjzs"), F.lit(0)).cast("int").alias("attachments"),
@@ -158,8 +168,8 @@ def with_fingerprint(journal: DataFrame) -> DataFrame:
 
 
 def voucher_key(col: str = "voucher_no") -> Column:
-    """Voucher number compared without case and trailing spaces."""
-    return F.lower(rtrim_spaces(col))
+    """Voucher number compared without case and trailing spaces; null counts as empty."""
+    return F.lower(rtrim_spaces(F.coalesce(F.col(col), F.lit(""))))
 
 
 def entry_lines(journal: DataFrame) -> DataFrame:

@@ -74,16 +74,8 @@ class Conversion:
         n_lines = (jnl_ops.union_journals(b.jzpz, b.pzk).groupBy("xid")
                    .agg(F.count(F.lit(1)).alias("_lines")))
         bal_ok = q_ops.check_balance_only(b.jzpz, b.km, b.kmye).select("xid", F.col("accepted").alias("_bal_ok"))
-        dup_code = (b.km.groupBy("xid", trim_ws("kmdm")).count().filter(F.col("count") > 1).select("xid"))
-        orphan = self.parents.filter(F.col("status").isin("no_parent", "several_parents")).select("xid")
-        acc_bad = dup_code.unionByName(orphan).distinct().withColumn("_acc_bad", F.lit(True))
-        has_dims = (b.t_itemclass.select("xid").distinct().join(b.xm.select("xid").distinct(), "xid")
-                    .withColumn("_has_dims", F.lit(True)))
-        n_bal = self.balances.groupBy("xid").agg(F.count(F.lit(1)).alias("_bal"))
-        n_acc = self.accounts.groupBy("xid").agg(F.count(F.lit(1)).alias("_acc"))
-        n_links = self.links.groupBy("xid").agg(F.count(F.lit(1)).alias("_links"))
         j = ids
-        for part in [period_ok, n_lines, bal_ok, acc_bad, has_dims, n_bal, n_acc, n_links]:
+        for part in [period_ok, n_lines, bal_ok, *self.chart_facts()]:
             j = j.join(part, "xid", "left")
         no_lines = F.coalesce(F.col("_lines"), F.lit(0)) == 0
         stage = (F.when(~_flag("_period_ok"), "period")
@@ -99,6 +91,20 @@ class Conversion:
                         stage.alias("stage"), count("_acc").alias("accounts"), count("_lines").alias("lines"),
                         count("_links").alias("links"))
 
+    def chart_facts(self) -> list[DataFrame]:
+        """Per upload: whether its account codes are repeated or lack a single parent, whether it
+        has dimensions, and its numbers of dimension balances, accounts and links."""
+        b = self.books
+        dup_code = (b.km.groupBy("xid", trim_ws("kmdm")).count().filter(F.col("count") > 1).select("xid"))
+        orphan = self.parents.filter(F.col("status").isin("no_parent", "several_parents")).select("xid")
+        acc_bad = dup_code.unionByName(orphan).distinct().withColumn("_acc_bad", F.lit(True))
+        has_dims = (b.t_itemclass.select("xid").distinct().join(b.xm.select("xid").distinct(), "xid")
+                    .withColumn("_has_dims", F.lit(True)))
+        n_bal = self.balances.groupBy("xid").agg(F.count(F.lit(1)).alias("_bal"))
+        n_acc = self.accounts.groupBy("xid").agg(F.count(F.lit(1)).alias("_acc"))
+        n_links = self.links.groupBy("xid").agg(F.count(F.lit(1)).alias("_links"))
+        return [acc_bad, has_dims, n_bal, n_acc, n_links]
+
     def classes(self) -> DataFrame:
         return acc_ops.inherit_classes(self.parents, acc_ops.classify_accounts(self.accounts))
 
@@ -130,29 +136,32 @@ def conversion_outcomes(books: Books) -> DataFrame:
     return Conversion(books).outcomes()
 
 
-OUTCOME = ["xid", "status", "stage", "accounts", "lines", "links"]
-
-
 def run_conversion(books: Books, store: LedgerStore, as_of: dt.datetime | None = None,
                    verify: bool = False) -> DataFrame:
-    """Convert every upload of ``books`` not already loaded and stored.
+    """Convert every upload of ``books`` not already loaded and stored."""
+    return store_ledgers(Conversion(books), store, as_of, verify)
+
+
+def store_ledgers(conv: Conversion, store: LedgerStore, as_of: dt.datetime | None = None,
+                  verify: bool = False) -> DataFrame:
+    """Write the ledgers of ``conv`` that are not already loaded and stored.
 
     The canonical tables of loaded uploads replace those ledgers' partitions,
     and earlier data of uploads that now fail is cleared; with ``verify`` the
     findings follow. Outcomes are written last, in one write: a run that stops
     anywhere before has recorded nothing and is simply run again. Returns the
-    outcome of every upload of ``books``, the stored one where it was skipped.
+    outcome of every upload, the stored one where it was skipped.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    conv = Conversion(books)
     everything = store.stage("run_outcomes", conv.outcomes())
+    columns = everything.columns
     outcomes, skipped = everything, None
     had_ledgers = store.exists("accounts") or store.exists("journal")
     done = store.loaded_and_stored()
     if done is not None:
         done = store.stage("run_skipped", done.join(everything, "xid", "left_semi"))
         outcomes = everything.join(done, "xid", "left_anti")
-        skipped = store.stage("run_known", store.latest_outcomes().join(done, "xid", "left_semi").select(*OUTCOME))
+        skipped = store.stage("run_known", store.latest_outcomes().join(done, "xid", "left_semi").select(columns))
     loaded = outcomes.filter(F.col("status") == "loaded").select("xid")
     tables = conv.ledger_tables()
     for name, table in tables.items():
@@ -165,8 +174,8 @@ def run_conversion(books: Books, store: LedgerStore, as_of: dt.datetime | None =
     if verify:
         findings = q_ops.verify_uploads(loaded, conv.journal, conv.accounts, conv.parents, conv.periods)
         store.replace_ledgers("findings", findings, loaded)
-    store.append("outcomes", outcomes.select(*OUTCOME, F.lit(as_of).cast("timestamp_ntz").alias("logged_at")))
-    outcomes = outcomes.select(*OUTCOME)
+    store.append("outcomes", outcomes.select(*columns, F.lit(as_of).cast("timestamp_ntz").alias("logged_at")))
+    outcomes = outcomes.select(columns)
     return outcomes if skipped is None else outcomes.unionByName(skipped)
 
 

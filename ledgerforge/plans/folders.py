@@ -26,7 +26,7 @@ def discover_tables(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("length", F.lit(0)).alias("length")))
 
 
-def _stage(spark: SparkSession, root: str, path: str | None) -> DataFrame:
+def stage(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the records of all ledgers to ``path``/tables, one partition per table, and the
     rejected folders to ``path``/rejected; return the staged records."""
     path = path or work_path(spark, "staged-folders")
@@ -39,13 +39,13 @@ def _stage(spark: SparkSession, root: str, path: str | None) -> DataFrame:
 
 def stage_upload_folders(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """xid, table_name, column_name, staged_type, row_count, filled, total of every staged table."""
-    return ops.staged_columns(_stage(spark, root, path)).select(
+    return ops.staged_columns(stage(spark, root, path)).select(
         "xid", "table_name", "column_name", "staged_type", "row_count", "filled", "total")
 
 
 def link_folder_dimensions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """xid, fdetailid, class_id, type_code, account_code, item_code, opening, debit, credit."""
-    return ops.folder_links(_stage(spark, root, path))
+    return ops.folder_links(stage(spark, root, path))
 
 
 _NUMBER_TYPES = ", ".join(f"'{t}'" for t in ops.NUMBER_TYPES)

@@ -38,18 +38,28 @@ RAW_SCHEMAS: dict[str, str] = {
 }
 
 
-def columns_of(table: str) -> list[str]:
-    """Column names of a raw table, in declared order."""
-    names, depth, start, ddl = [], 0, 0, RAW_SCHEMAS[table]
+def _fields(table: str) -> dict[str, str]:
+    """Column names and types of a raw table, in declared order."""
+    found, depth, start, ddl = {}, 0, 0, RAW_SCHEMAS[table]
     for i, ch in enumerate(ddl + ","):
         if ch in "(<":
             depth += 1
         elif ch in ")>":
             depth -= 1
         elif ch == "," and depth == 0:
-            names.append(ddl[start:i].strip().split(" ", 1)[0])
+            name, kind = ddl[start:i].strip().split(" ", 1)
+            found[name] = kind
             start = i + 1
-    return names
+    return found
+
+
+def columns_of(table: str) -> list[str]:
+    """Column names of a raw table, in declared order."""
+    return list(_fields(table))
+
+
+def type_of(table: str, column: str) -> str:
+    return _fields(table)[column]
 
 
 def schema_of(table: str) -> str:
