@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.functions.text import ascii_alnum, integer_text, trim_ws
+from ledgerforge.functions.text import ascii_alnum, integer_text, rtrim_spaces, trim_ws
 
 UPLOAD_COLUMNS = [
     "xid", "customid", "customname", "filename", "ztid", "ztname", "ztyear", "beginmonth",
@@ -148,20 +148,26 @@ def _max_loaded_xid(log: DataFrame) -> Column:
     return log.filter(F.col("outcome") == "loaded").select(F.max("xid")).scalar()
 
 
+def client_key(column: str) -> Column:
+    """A client id as it is compared: without case and trailing spaces."""
+    return rtrim_spaces(F.lower(column))
+
+
 def pending_uploads(catalog: DataFrame, log: DataFrame, as_of: dt.date, lookback: int,
                     clients: DataFrame | None = None, where: Column | None = None) -> DataFrame:
     """Uploads waiting for conversion, in ascending ``xid`` order.
 
     An upload is pending when the log has no loaded, failed or duplicate
-    row for it, its client is known (any non-null client when no client
-    list is given), its fiscal year is less than five years before
+    row for it, its client is known (it stands in ``clients`` as
+    ``nmclientid``, or any non-null client without such a list), its fiscal year is less than five years before
     ``as_of``, and its id is above the highest loaded id minus ``lookback``
     (no bound while nothing is loaded). ``where`` adds a caller predicate.
     """
     settled = log.filter(F.col("outcome").isin(SETTLED_OUTCOMES)).select("xid")
     out = catalog.join(settled, "xid", "left_anti").filter(F.col("customid").isNotNull())
     if clients is not None:
-        out = out.join(clients.select(F.col("customid")), "customid", "left_semi")
+        known = clients.select(client_key("nmclientid").alias("_known"))
+        out = out.join(known, client_key("customid") == F.col("_known"), "left_semi")
     year = integer_text("ztyear")
     out = out.filter(year.isNotNull() & ((F.lit(as_of.year) - year) < 5))
     top = _max_loaded_xid(log)
@@ -184,6 +190,12 @@ ORDER BY xid
 """
 
 
+QUEUE_KNOWN_UPLOADS_SQL = f"""
+SELECT * FROM ({PENDING_UPLOADS_SQL})
+WHERE lower(rtrim(customid, ' ')) IN (SELECT lower(rtrim(nmclientid, ' ')) FROM known_companies)
+"""
+
+
 def upload_status(uploads: DataFrame, log: DataFrame) -> DataFrame:
     """State of every catalogued upload; the first matching state wins.
 

@@ -108,19 +108,31 @@ def append_links(links_fp: DataFrame, catalog: DataFrame) -> DataFrame:
                                 F.col("periodtype").alias("data_type"))
 
 
-def _earlier_only(rows: DataFrame, later: DataFrame, present: DataFrame, item: str) -> DataFrame:
-    """For each later upload X of a project, the items of rows held by a
+def _earlier_only(rows: DataFrame, present: DataFrame, catalog: DataFrame, item: str) -> DataFrame:
+    """For each current-role upload X of a project, the items of ``rows`` held by a
     smaller upload of the project whose fingerprint X does not hold.
 
-    Each fingerprint meets the list of its project's uploads once and gives a
-    row only for those that lack it.
+    ``present`` are the rows of current-role uploads. A project's current-role
+    uploads are numbered, and each fingerprint's holders put in that order: an
+    upload lacks it if it lies between two of them or after the last.
     """
-    first = rows.groupBy("projectid", "fingerprint", item).agg(F.min("xid").alias("_m"))
-    holders = present.groupBy("projectid", "fingerprint").agg(F.collect_set("xid").alias("_holders"))
-    uploads = later.groupBy("projectid").agg(F.collect_set("xid").alias("_later"))
-    lacking = F.array_except(F.filter("_later", lambda x: x > F.col("_m")), F.coalesce("_holders", F.array().cast("array<bigint>")))
-    return (first.join(holders, ["projectid", "fingerprint"], "left").join(uploads, "projectid")
-            .select(F.explode(lacking).alias("xid"), "fingerprint", item))
+    own = Window.partitionBy("projectid")
+    is_current = F.coalesce(F.col("periodtype") == ROLE_CURRENT, F.lit(False))
+    numbered = _projects(catalog).select(
+        "xid", "projectid", is_current.alias("_current"), F.count_if(is_current).over(own.orderBy("xid")).alias("_at"),
+        F.count_if(is_current).over(own).alias("_count"))
+    place = numbered.select("xid", "_at", "_count")
+    key = ["projectid", "fingerprint"]
+    first = rows.join(place, "xid").groupBy(*key, "_count").agg(F.min("_at").alias("_at"), F.max(item).alias("_item"))
+    later = present.join(place, "xid").select(*key, "_count", "_at", F.lit(None).cast("string").alias("_item")).distinct()
+    holders = first.unionByName(later).groupBy(*key, "_count", "_at").agg(F.max("_item").alias("_item"))
+    in_order = Window.partitionBy(*key).orderBy("_at")
+    # Holders before the first of ``rows`` have no item yet.
+    gaps = holders.select("projectid", "_count", "_at", F.max("_item").over(in_order).alias(item),
+                          F.lead("_at").over(in_order).alias("_next")).filter(F.col(item).isNotNull())
+    start, end = F.col("_at") + 1, F.coalesce("_next", F.col("_count") + 1) - 1
+    lacking = gaps.filter(start <= end).select("projectid", item, F.explode(F.sequence(start, end)).alias("_at"))
+    return lacking.join(numbered.filter("_current").select("projectid", "_at", "xid"), ["projectid", "_at"]).select("xid", item)
 
 
 def diff_ledgers(journal_fp: DataFrame, sliced_fp: DataFrame, links_fp: DataFrame,
@@ -137,14 +149,13 @@ def diff_ledgers(journal_fp: DataFrame, sliced_fp: DataFrame, links_fp: DataFram
     sl = sliced_fp.join(cur, "xid").select("xid", "projectid", "fingerprint")
     pz_new = _first_holder(sl, ["projectid"]).select("xid", F.lit("pz_new").alias("kind"),
                                                      F.col("fingerprint").alias("item"))
-    pz_old = _earlier_only(sl.withColumn("_i", F.col("fingerprint")), cur,
-                           journal_fp.join(cur, "xid"), "_i").select(
+    pz_old = _earlier_only(sl.withColumn("_i", F.col("fingerprint")), journal_fp.join(cur, "xid"), catalog, "_i").select(
         "xid", F.lit("pz_old").alias("kind"), F.col("_i").alias("item"))
     lk = (links_fp.join(proj.select("xid", "projectid"), "xid")
           .select("xid", "projectid", "fingerprint", F.concat("account_code", "item_code").alias("_i")))
     fz_new = (_first_holder(lk, ["projectid"]).join(cur, ["xid", "projectid"], "left_semi")
               .select("xid", F.lit("fz_new").alias("kind"), F.col("_i").alias("item")))
-    fz_old = _earlier_only(lk, cur, lk.join(cur, ["xid", "projectid"], "left_semi"), "_i").select(
+    fz_old = _earlier_only(lk, lk.join(cur, ["xid", "projectid"], "left_semi"), catalog, "_i").select(
         "xid", F.lit("fz_old").alias("kind"), F.col("_i").alias("item"))
     return pz_new.unionByName(pz_old).unionByName(fz_new).unionByName(fz_old).distinct()
 
@@ -182,6 +193,24 @@ def reupload_changes(journal_fp: DataFrame, catalog: DataFrame) -> DataFrame:
                     (F.coalesce(F.col("_np"), F.lit(0)) - k).cast("bigint").alias("removed"))
 
 
+def version_journal_lines(journal_fp: DataFrame, catalog: DataFrame) -> DataFrame:
+    """From which to which upload of a set of books each line existed.
+
+    The uploads of one project, role and fiscal year are numbered by id. The
+    uploads that hold a fingerprint fall into unbroken runs: within one, an
+    upload's number and its place among the holders grow alike.
+    """
+    books = Window.partitionBy("projectid", "periodtype", trim_ws("ztyear"))
+    uploads = catalog.filter(F.col("projectid").isNotNull()).join(journal_fp.select("xid").distinct(), "xid", "left_semi")
+    uploads = uploads.select("xid", "projectid", F.min("xid").over(books).alias("_books"), F.row_number().over(books.orderBy("xid")).alias("_at"),
+                             F.lead("xid").over(books.orderBy("xid")).alias("_next"))
+    held = journal_fp.groupBy("xid", "fingerprint").agg(F.first(F.struct("date", "account_code", "debit", "credit")).alias("_line")).join(uploads, "xid")
+    place = F.row_number().over(Window.partitionBy("_books", "fingerprint").orderBy("_at"))
+    runs = held.withColumn("_run", F.col("_at") - place).groupBy("_books", "projectid", "fingerprint", "_run").agg(
+        F.min("xid").alias("first_xid"), F.max("xid").alias("last_xid"), F.max_by("_next", "_at").alias("gone_xid"), F.first("_line").alias("_line"))
+    return runs.select("projectid", "fingerprint", "first_xid", "last_xid", "gone_xid", "_line.*")
+
+
 # --------------------------------------------------------------------------- SQL definitions
 
 def _sqls():
@@ -276,3 +305,17 @@ SELECT p.xid, p.previous_xid, coalesce(k.kept, 0) AS kept, coalesce(tx.n, 0) - c
   coalesce(ty.n, 0) - coalesce(k.kept, 0) AS removed
 FROM p LEFT JOIN k USING (xid, previous_xid) LEFT JOIN t tx ON tx.xid = p.xid LEFT JOIN t ty ON ty.xid = p.previous_xid
 """
+
+VERSION_JOURNAL_LINES_SQL = f"""WITH {_base_sql()},
+b AS (SELECT xid, projectid, dense_rank() OVER (ORDER BY projectid, periodtype, regexp_replace(ztyear, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS books
+      FROM cat WHERE projectid IS NOT NULL AND xid IN (SELECT xid FROM fpj)),
+h AS (SELECT DISTINCT books, projectid, xid, fingerprint, date, account_code, debit, credit FROM fpj JOIN b USING (xid)),
+-- A run begins where the upload before lacks the line, and ends before the next that lacks it.
+s AS (SELECT * FROM h WHERE NOT EXISTS (SELECT 1 FROM h p WHERE p.books = h.books AND p.fingerprint = h.fingerprint
+        AND p.xid = (SELECT max(b.xid) FROM b WHERE b.books = h.books AND b.xid < h.xid))),
+g AS (SELECT s.*, (SELECT min(b.xid) FROM b WHERE b.books = s.books AND b.xid > s.xid
+        AND NOT EXISTS (SELECT 1 FROM h x WHERE x.xid = b.xid AND x.fingerprint = s.fingerprint)) AS gone_xid FROM s)
+SELECT projectid, fingerprint, xid AS first_xid,
+  (SELECT max(b.xid) FROM b WHERE b.books = g.books AND (g.gone_xid IS NULL OR b.xid < g.gone_xid)) AS last_xid, gone_xid,
+  date, account_code, debit, credit FROM g
+"""

@@ -92,6 +92,33 @@ def check_constraints(km: DataFrame, dated_lines: DataFrame) -> DataFrame:
     return dup.unionByName(lvl).unionByName(jd).unionByName(ja)
 
 
+#: Columns that identify a row of a canonical table, and columns that must have a value.
+TABLE_RULES: dict[str, tuple[list[str], list[str]]] = {
+    "dimension_types": (["type_code"], ["type_name"]),
+    "dimension_items": (["type_code", "item_code"], []),
+    "links": (["account_code", "item_code", "fdetailid", "data_year"], ["data_year"]),
+    "dimension_balances": (["account_code", "item_code"], []),
+}
+
+
+def check_rules(name: str, table: DataFrame, key: list[str], required: list[str]) -> DataFrame:
+    """Repeated keys and missing values of a canonical table, per upload, in one pass.
+
+    A repeated key's subject is its values as text, a missing value's the column.
+    """
+    missing = [F.count_if(F.col(c).isNull()).alias(f"_no_{c}") for c in required]
+    groups = table.groupBy("xid", *key).agg(F.count("*").alias("_rows"), *missing)
+
+    def violation(rule: str, subject: list[Column], rows: Column, least: int) -> Column:
+        found = F.struct(F.lit(rule).alias("rule"), F.array(*subject).alias("subject"), rows.alias("rows"))
+        return F.when(rows >= least, found)
+
+    found = [violation("duplicate_key", [F.col(c).cast("string") for c in key], F.col("_rows"), 2)]
+    found += [violation("not_null", [F.lit(c)], F.col(f"_no_{c}"), 1) for c in required]
+    rows = groups.select("xid", F.inline(F.array_compact(F.array(*found))))
+    return rows.groupBy("xid", F.lit(name).alias("table_name"), "rule", "subject").agg(F.sum("rows").alias("rows"))
+
+
 def verify_uploads(loaded: DataFrame, journal: DataFrame, accounts: DataFrame, parents: DataFrame,
                    periods: DataFrame) -> DataFrame:
     """Findings per loaded upload.
@@ -292,3 +319,18 @@ SELECT xid, 'journal', 'conversion', 'date', count(*) FROM d WHERE date IS NULL
 UNION ALL
 SELECT xid, 'journal', 'not_null', 'account', count(*) FROM d WHERE {_TRIM.format(c='kmdm')} = '' GROUP BY xid
 """
+
+
+def _all_constraints_sql() -> str:
+    from ledgerforge.operators import dimensions as d
+    tables = {"dimension_types": d.DIMENSION_TYPES_SQL, "dimension_items": d.DIMENSION_ITEMS_SQL,
+              "links": d.UNPIVOT_DIMENSIONS_SQL, "dimension_balances": d.DIMENSION_BALANCES_SQL}
+    parts = [f"SELECT xid, table_name, rule, [subject] AS subject, rows FROM ({CHECK_CONSTRAINTS_SQL})"]
+    for name, (key, required) in TABLE_RULES.items():
+        values = ", ".join(f"CAST({c} AS VARCHAR)" for c in key)
+        parts.append(f"SELECT xid, '{name}', 'duplicate_key', [{values}], count(*) FROM ({tables[name]}) GROUP BY xid, {', '.join(key)} HAVING count(*) > 1")
+        parts += [f"SELECT xid, '{name}', 'not_null', ['{c}'], count(*) FROM ({tables[name]}) WHERE {c} IS NULL GROUP BY xid" for c in required]
+    return " UNION ALL ".join(parts)
+
+
+CHECK_ALL_CONSTRAINTS_SQL = _all_constraints_sql()

@@ -46,6 +46,14 @@ def pending_uploads(spark: SparkSession, root: str, as_of: dt.date = dt.date(202
     return ops.pending_uploads(ops.dedupe_uploads(b.uploads), b.upload_log, as_of, lookback)
 
 
+def queue_known_uploads(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 30),
+                        lookback: int = 200) -> DataFrame:
+    """The conversion queue of clients in the list ``known_companies``, with the columns of ``pending_uploads``."""
+    b = Books(spark, root)
+    clients = spark.read.parquet(f"{root}/known_companies.parquet")
+    return ops.pending_uploads(ops.dedupe_uploads(b.uploads), b.upload_log, as_of, lookback, clients)
+
+
 def upload_status(spark: SparkSession, root: str) -> DataFrame:
     """xid, state, detail, newer_ids."""
     b = Books(spark, root)

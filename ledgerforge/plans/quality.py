@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerforge.operators import dimensions as dim_ops
 from ledgerforge.operators import journal as jnl_ops
 from ledgerforge.operators import quality as ops
+from ledgerforge.plans.dimensions import links_of
 from ledgerforge.plans.journal import journal_of, periods_of
 from ledgerforge.sources.books import Books
 
@@ -28,6 +31,18 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return ops.check_constraints(b.km, dated)
 
 
+def check_all_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """xid, table_name, rule, subject (a list), rows, for all canonical tables."""
+    b = Books(spark, root)
+    links = links_of(b)
+    tables = {"dimension_types": dim_ops.dimension_types(b.t_itemclass), "dimension_items": dim_ops.dimension_items(b.xm),
+              "links": links, "dimension_balances": dim_ops.dimension_balances(links, b.xm, b.xmye)}
+    found = check_constraints(spark, root).withColumn("subject", F.array("subject"))
+    for name, (key, required) in ops.TABLE_RULES.items():
+        found = found.unionByName(ops.check_rules(name, tables[name], key, required))
+    return found
+
+
 def profile_layouts(spark: SparkSession, root: str) -> DataFrame:
     """xid, has_journal, full_dates, has_detail, has_items, has_dimensions."""
     b = Books(spark, root)

@@ -45,7 +45,9 @@ class LedgerStore:
         files = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         found = files.listStatusIterator(p) if files.exists(p) else None
         while found is not None and found.hasNext():
-            if found.next().getPath().getName()[0] not in "_.":
+            name = found.next().getPath().getName()
+            # A partition folder may begin with an underscore, as Spark's own hidden files do.
+            if name[0] not in "_." or "=" in name:
                 return True
         return False
 

@@ -10,6 +10,8 @@ and the catalog status is written last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,19 +53,29 @@ class ProjectStore(LedgerStore):
     def append_rows(self, table: str, df: DataFrame, project: str) -> None:
         self.add_rows(table, df.withColumn("projectid", F.lit(project)))
 
-    def append_unknown(self, table: str, rows: DataFrame, compared: Column | None = None) -> DataFrame:
+    def rows_of(self, table: str, projects: DataFrame) -> DataFrame:
+        """The rows of ``projects`` in a table; Spark skips the partitions of all others."""
+        # Only a side that is filtered by a comparison prunes partitions.
+        chosen = projects.select("projectid").distinct().filter("projectid >= ''")
+        return self.read(table).join(chosen, "projectid", "left_semi")
+
+    def append_unknown(self, table: str, rows: DataFrame, compared: Column | None = None,
+                       compared_columns: Sequence[str] = ()) -> DataFrame:
         """Append the rows of any projects whose fingerprint their project's
         table does not hold, and return them.
 
         ``compared`` restricts which stored rows count, as a condition on the
-        stored row (``held``) and the new one (``new``). The rows are fixed
+        stored row (``held``, of which it may use ``compared_columns``) and
+        the new one (``new``). The rows are fixed
         before the write, so a repeated call appends nothing.
         """
         if self.exists(table):
             on = ((F.col("new.projectid") == F.col("held.projectid"))
                   & (F.col("new.fingerprint") == F.col("held.fingerprint")))
             on = on if compared is None else on & compared
-            rows = rows.alias("new").join(self.read(table).alias("held"), on, "left_anti")
+            rows = pin(rows)
+            held = self.rows_of(table, rows).select("projectid", "fingerprint", *compared_columns)
+            rows = rows.alias("new").join(held.alias("held"), on, "left_anti")
         rows = pin(rows)
         self.add_rows(table, rows)
         return rows

@@ -11,7 +11,7 @@ from ledgerforge.session import build_session
 
 RAW_TABLES = ["uploads", "upload_log", "km", "kmye", "jzpz", "pzk", "xm", "xmye", "t_itemclass",
               "t_itemdetail", "t_fzye", "statement_templates", "upload_files", "upload_records",
-              "publish_requests"]
+              "publish_requests", "known_companies"]
 
 
 def data_root() -> str:

@@ -16,6 +16,7 @@ CASES = [
     (P.fiscal_periods, C.FISCAL_PERIODS_SQL),
     (P.assign_ledger_ids, C.ASSIGN_LEDGER_IDS_SQL),
     (P.pending_uploads, C.PENDING_UPLOADS_SQL),
+    (P.queue_known_uploads, C.QUEUE_KNOWN_UPLOADS_SQL),
     (P.upload_status, C.UPLOAD_STATUS_SQL),
     (P.reconcile_catalog, C.RECONCILE_CATALOG_SQL),
     (P.record_outcomes, C.RECORD_OUTCOMES_SQL),
@@ -51,3 +52,16 @@ def test_catalog_changes_are_stored(spark, small_dir):
     assert failed and {r.xid for r in store.read("failed_uploads").collect()} == failed
     kept = P.expire_ledgers(spark, small_dir, store_path=store.base).filter("not expired")
     assert {r.xid for r in store.read("loaded_catalog").collect()} == {r.xid for r in kept.collect()}
+
+
+def test_known_clients_ignore_case_and_trailing_spaces(spark):
+    """Made-up clients: one is listed twice, others differ in case, in trailing or in leading spaces."""
+    import datetime as dt
+    catalog = spark.createDataFrame(
+        [(1, "AbC"), (2, "abc  "), (3, " abc"), (4, "a bc"), (5, None), (6, "xyz")], "xid long, customid string").selectExpr(
+        "*", "'2024' AS ztyear", "'1/1' AS pzbegindate", "'12/31' AS pzenddate", "'m' AS mounttype")
+    log = spark.createDataFrame([], "xid long, outcome string")
+    clients = spark.createDataFrame([("ABC ",), ("abc",), (None,), ("other",)], "nmclientid string")
+    found = C.pending_uploads(catalog, log, dt.date(2025, 6, 30), 200, clients).collect()
+    assert [(r.xid, r.customid) for r in found] == [(1, "AbC"), (2, "abc  ")]
+    assert C.pending_uploads(catalog, log, dt.date(2025, 6, 30), 200, clients.limit(0)).count() == 0

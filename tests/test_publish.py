@@ -34,6 +34,7 @@ CASES = [
     (P.diff_ledgers, [], O.DIFF_LEDGERS_SQL),
     (P.diff_report, [], O.DIFF_REPORT_SQL),
     (P.reupload_changes, [], O.REUPLOAD_CHANGES_SQL),
+    (P.version_journal_lines, [], O.VERSION_JOURNAL_LINES_SQL),
 ]
 
 
@@ -114,3 +115,15 @@ def test_publishing_together_equals_one_by_one(spark, request, which):
     assert want == {tuple(r)[:3]: tuple(r)[3:] for r in P.publish_all_projects(spark, root, path).collect()}
     if which == "small_dir":
         assert want == {tuple(r)[:3]: tuple(r)[3:] for r in P.publish_all_projects(spark, root, path).collect()}
+
+
+def test_versions_of_a_line_that_goes_and_returns(spark):
+    """Made-up uploads of one set of books: a line is missing from the third of four; an upload without lines doesn't count."""
+    catalog = spark.createDataFrame([(x, "p", 0, "2024 ") for x in (1, 2, 3, 4, 5)] + [(9, "p", -1, "2024")],
+                                    "xid long, projectid string, periodtype int, ztyear string")
+    held = {"stays": [1, 2, 4, 5], "returns": [1, 2, 5], "new": [5], "gone": [2], "other books": [9]}
+    lines = spark.createDataFrame([(x, f, None, "1", 1, 0) for f, xids in held.items() for x in xids + xids[:1]],
+                                  "xid long, fingerprint string, date date, account_code string, debit int, credit int")
+    found = sorted((r.fingerprint, r.first_xid, r.last_xid, r.gone_xid) for r in O.version_journal_lines(lines, catalog).collect())
+    assert found == [("gone", 2, 2, 4), ("new", 5, 5, None), ("other books", 9, 9, None), ("returns", 1, 2, 4), ("returns", 5, 5, None),
+                     ("stays", 1, 5, None)]

@@ -17,6 +17,7 @@ from tests.helpers import assert_same
 CASES = [
     (PQ.check_balance_only, Q.CHECK_BALANCE_ONLY_SQL),
     (PQ.check_constraints, Q.CHECK_CONSTRAINTS_SQL),
+    (PQ.check_all_constraints, Q.CHECK_ALL_CONSTRAINTS_SQL),
     (PQ.profile_layouts, Q.PROFILE_LAYOUTS_SQL),
     (PQ.coerce_raw_types, Q.COERCE_RAW_TYPES_SQL),
     (lambda s, r: PC.Conversion(PC.Books(s, r)).outcomes(), PC.CONVERT_UPLOADS_SQL),
