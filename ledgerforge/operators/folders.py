@@ -148,8 +148,8 @@ def folder_volumes(staged: DataFrame) -> DataFrame:
     return names.join(layouts, "xid")
 
 
-def folder_journal(staged: DataFrame) -> DataFrame:
-    """Canonical journal lines of staged ledgers, whichever layout and fields their files have.
+def folder_lines(staged: DataFrame) -> DataFrame:
+    """The ``dated_lines`` of staged ledgers, whichever layout and fields their files have.
 
     A line's id is made of ledger, table and row number.
     """
@@ -157,5 +157,4 @@ def folder_journal(staged: DataFrame) -> DataFrame:
     line_id = F.concat_ws("-", "xid", "table_name", "row_no").alias("line_id")
     rows = rows.select(*raw_columns("jzpz"), line_id, "full_dates", "has_detail")
     year = F.trim(F.substring("pzrq", 1, 2)).try_cast("int") + 2000
-    rows = jnl_ops.with_date(rows, F.when(F.col("full_dates"), jnl_ops.full_date()).otherwise(jnl_ops.compact_date(year)))
-    return jnl_ops.conform_lines(rows, F.col("line_id"))
+    return jnl_ops.with_date(rows, F.when(F.col("full_dates"), jnl_ops.full_date()).otherwise(jnl_ops.compact_date(year)))

@@ -10,6 +10,8 @@ and entry numbers come from a range-partitioned global sort
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,17 +138,20 @@ def conform_journal(jzpz: DataFrame, pzk: DataFrame, periods: DataFrame,
     default to 0, the entry type is 1, and the detail id is -1 for every
     line of an upload whose raw journal has no detail ids at all.
     """
+    return conform_lines(dated_lines(jzpz, pzk, periods, layouts))
+
+
+def dated_lines(jzpz: DataFrame, pzk: DataFrame, periods: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """The kept raw lines with ``line_id``, ``date``, ``period`` and ``has_detail``."""
     layouts = layouts if layouts is not None else journal_layouts(jzpz)
     lines = union_journals(jzpz, pzk)
-    return conform_lines(derive_posting_dates(lines, layouts, periods), line_ids(lines))
+    return derive_posting_dates(lines.withColumn("line_id", line_ids(lines)).drop(ROW_REF), layouts, periods)
 
 
-def conform_lines(lines: DataFrame, line_id: Column) -> DataFrame:
-    """The canonical columns of raw lines that have ``date``, ``period`` and ``has_detail``."""
+def conform_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The canonical columns of ``dated_lines``, and those to ``keep``."""
     return sign_amounts(split_debit_credit(lines)).select(
-        "xid",
-        line_id.alias("line_id"),
-        "date", "period",
+        "xid", "line_id", "date", "period",
         F.col("pzh").alias("voucher_no"),
         F.coalesce(F.col("fjzs"), F.lit(0)).cast("int").alias("attachments"),
         trim_ws("kmdm").alias("account_code"),
@@ -159,7 +164,7 @@ def conform_lines(lines: DataFrame, line_id: Column) -> DataFrame:
         F.coalesce(qty(F.col("hl")), F.lit(0).cast("decimal(20,4)")).alias("rate"),
         F.lit(1).alias("entry_type"),
         F.when(F.coalesce(F.col("has_detail"), F.lit(False)), F.col("fdetailid"))
-        .otherwise(F.lit(-1).cast("bigint")).alias("fdetailid"))
+        .otherwise(F.lit(-1).cast("bigint")).alias("fdetailid"), *keep)
 
 
 def with_fingerprint(journal: DataFrame) -> DataFrame:
@@ -231,18 +236,20 @@ def entry_summary(journal: DataFrame, account_classes: DataFrame) -> DataFrame:
         "lines", "debit", "credit", (F.col("debit") == F.col("credit")).alias("balanced"))
 
 
-def finish_journal(journal: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each line with its entry's number and type (``entry_summary``) and its fingerprint.
+def finish_journal(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Canonical lines, out of ``dated_lines``, with their entry's number and type (``entry_summary``) and their fingerprint.
 
     The type replaces the default 1; lines without a date take those of their
-    undated entry.
+    undated entry. Raw lines meet their entries first: what is worked out of
+    them comes after that exchange, spread over all tasks however the source
+    files are split.
     """
     found = entries.select(F.col("xid").alias("_x"), F.col("date").alias("_d"), F.col("voucher_key").alias("_v"),
                            "entry_no", F.col("entry_type").alias("_type"))
-    same = (F.col("xid") == F.col("_x")) & F.col("date").eqNullSafe(F.col("_d")) & voucher_key().eqNullSafe(F.col("_v"))
-    lines = with_fingerprint(journal).join(found, same, "left")
-    kept = [c for c in journal.columns if c != "entry_type"]
-    return lines.select(*kept, "entry_no", F.col("_type").alias("entry_type"), "fingerprint")
+    same = (F.col("xid") == F.col("_x")) & F.col("date").eqNullSafe(F.col("_d")) & (voucher_key("pzh") == F.col("_v"))
+    journal = with_fingerprint(conform_lines(lines.join(found, same, "left"), ["entry_no", "_type"]))
+    kept = [c for c in CONFORMED_COLUMNS if c != "entry_type"]
+    return journal.select(*kept, "entry_no", F.col("_type").alias("entry_type"), "fingerprint")
 
 
 def entry_type_summary(entries: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ class Conversion:
         self.accounts = acc_ops.build_accounts(books.km, books.kmye)
         self.parents = acc_ops.resolve_parents(self.accounts)
         self.layouts = jnl_ops.journal_layouts(books.jzpz)
-        self.journal = jnl_ops.conform_journal(books.jzpz, books.pzk, self.periods, self.layouts)
+        self.lines = jnl_ops.dated_lines(books.jzpz, books.pzk, self.periods, self.layouts)
+        self.journal = jnl_ops.conform_lines(self.lines)
         self.links = dim_ops.unpivot_dimensions(books.t_itemdetail, books.t_fzye, books.t_itemclass,
                                                 self.periods)
         self.balances = dim_ops.dimension_balances(self.links, books.xm, books.xmye)
@@ -114,7 +115,7 @@ class Conversion:
         return acc_ops.finish_accounts(self.accounts, self.parents, self.classes(), types)
 
     def finished_journal(self) -> DataFrame:
-        return jnl_ops.finish_journal(self.journal, jnl_ops.entry_summary(self.journal, self.classes()))
+        return jnl_ops.finish_journal(self.lines, jnl_ops.entry_summary(self.journal, self.classes()))
 
     def ledger_tables(self) -> dict[str, DataFrame]:
         """The canonical tables, keyed by store table name (all uploads)."""

@@ -34,7 +34,8 @@ class FolderConversion(Conversion):
         self.books = Books(staged.sparkSession, frames={name: ops.raw_table(staged, name) for name in TABLES})
         self.accounts = acc_ops.build_accounts(self.books.km, self.books.kmye)
         self.parents = acc_ops.resolve_parents(self.accounts)
-        self.journal = ops.folder_journal(staged)
+        self.lines = ops.folder_lines(staged)
+        self.journal = jnl_ops.conform_lines(self.lines)
         self.links = ops.folder_links(staged)
         self.balances = dim_ops.dimension_balances(self.links, self.books.xm, self.books.xmye)
 
