@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.materialize import pin
+from ledgerforge.llm.decontaminate import let
+
 #: Findings that stand by themselves: kind, pattern, shortest match. Of an assignment the value counts, group 2.
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -23,20 +28,43 @@ BARE_KEY = f"({ANY_KEY})|{ENDPOINT}|{IDENTIFIER}|{ASSIGN}"
 SPAN = "struct<start:int,kind:string,end:int>"
 
 
-def spans(text: Column, pattern: str, kind: str, keep: Column | None = None) -> Column:
-    """Start, kind and end (exclusive, in code points) of each leftmost match, from the text between matches."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(matches.alias("match"), F.split(text, pattern, -1).alias("gap"))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of whole numbers, what ``combine`` makes of it and all before it, from 0.
+
+    Arrays grow by being copied, so this is done for groups of about as many
+    numbers as there are groups: the time grows with the power 1.5 of the size.
+    """
+    none = F.array().cast("array<int>")
+
+    def scan(items: Column, first: Column, with_own: bool) -> Column:
+        def step(acc: Column, x: Column) -> Column:
+            now = combine(acc["at"], x)
+            return F.struct(now.alias("at"), F.concat(acc["out"], F.array(now if with_own else acc["at"])).alias("out"))
+        return F.aggregate(items, F.struct(first.alias("at"), none.alias("out")), step)["out"]
+
+    def over_groups(groups: Column) -> Column:
+        before = scan(F.transform(groups, lambda g: F.aggregate(g, F.lit(0), combine)), F.lit(0), False)
+        return F.flatten(F.zip_with(groups, before, lambda g, first: scan(g, first, True)))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(span)).alias("found"))
+    return let(values, lambda v: F.when(F.size(v) == 0, none).otherwise(let(grouped(v), over_groups)))
 
-    found = F.slice(F.aggregate(pairs, state, step)["found"], F.lit(1), F.size(matches))
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+def grouped(items: Column) -> Column:
+    """An array that isn't empty cut into groups of about as many items as there are groups."""
+    width = F.ceil(F.sqrt(F.size(items))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(items), width), lambda i: F.slice(items, i, width))
+
+
+def spans(text: Column, pattern: str, kind: str) -> Column:
+    """Start, kind and end (exclusive, in code points) of each leftmost match, from the text between matches."""
+    def place(found: Column) -> Column:
+        sizes = F.transform(found["matches"], lambda m: F.length(m))
+        gaps = F.transform(F.slice(found["gaps"], F.lit(1), F.size(sizes)), lambda g: F.length(g))
+        ends = running(F.zip_with(gaps, sizes, lambda g, m: g + m), lambda a, b: a + b)
+        return F.zip_with(ends, sizes, lambda end, m: F.struct((end - m).alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("gaps"))
+    return F.when(text.rlike(pattern), let(found, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def bare_keys(text: Column) -> Column:
@@ -73,8 +101,9 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     base = F.concat(long, spans(F.col("text"), ACCESS, "access"), spans(F.col("text"), HEX, "hex"))
     weak = F.concat(*[spans(F.col("text"), pattern, kind) for kind, pattern in PARTS.items()],
                     bare_keys(F.col("text")), short)
-    found = rows.select("doc_id", F.xxhash64("text").alias("text_id"), in_order(base).alias("base"),
-                        in_order(weak).alias("weak"))
+    # Written once: the patterns take most of the time, and the findings are read three times.
+    found = pin(rows.select("doc_id", F.xxhash64("text").alias("text_id"), in_order(base).alias("base"),
+                            in_order(weak).alias("weak")))
 
     parts = found.filter(F.size("weak") > 0).select("doc_id", "text_id", F.explode(F.concat("base", "weak")).alias("part"))
     parts = parts.select("doc_id", "text_id", "part", sort_of(F.col("part.kind")).alias("sort"), F.col("part.start").alias("start"),
@@ -116,13 +145,18 @@ def written(found: Column) -> Column:
 
 
 def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
-    """The text with every finding, overlapping ones as one, replaced by ``mark``."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, x: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, x["start"] - acc["at"])
-        return F.when(x["start"] >= acc["at"], F.struct(x["end"].alias("at"), F.concat(acc["out"], gap, F.lit(mark)).alias("out"))) \
-            .otherwise(F.struct(F.greatest(acc["at"], x["end"]).alias("at"), acc["out"].alias("out")))
-
-    done = F.aggregate(found, state, step)
-    return F.when(F.size(found) == 0, text).otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    """The text with every finding, overlapping ones as one, replaced by ``mark``. ``found`` is in order."""
+    def pieces(reach: Column) -> Column:
+        # What stands before each finding, from the furthest end of those before it.
+        before = F.zip_with(F.concat(F.array(F.lit(0)), F.slice(reach, F.lit(1), F.size(reach) - 1)), found,
+                            lambda end, x: F.struct(end.alias("start"), x["start"].alias("end")))
+        shown = F.filter(before, lambda x: x["end"] >= x["start"])
+        # A place deep in a long text takes long to reach, so each group of pieces is first cut out as a whole.
+        parts = F.transform(let(shown, grouped), lambda group: let(
+            F.substring(text, group[0]["start"] + 1, F.element_at(group, -1)["end"] - group[0]["start"]),
+            lambda part: F.array_join(F.transform(group, lambda x: F.concat(
+                F.substring(part, x["start"] - group[0]["start"] + 1, x["end"] - x["start"]), F.lit(mark))), "")))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(reach, -1) + 1, F.length(text)))
+
+    reach = running(F.transform(found, lambda x: x["end"]), lambda a, b: F.greatest(a, b))
+    return F.when(F.size(found) == 0, text).otherwise(let(reach, pieces))
