@@ -6,6 +6,7 @@ import pytest
 
 from ledgerforge.operators import folders as ops
 from ledgerforge.plans import folders
+from ledgerforge.sources.files import discover_tables
 from tests.conftest import duck
 from tests.helpers import assert_same
 
@@ -50,10 +51,20 @@ def test_links_take_any_dimension_class(spark):
         (5, 14, "P.", "1001", "0", 2.5), (5, 14, "P.", "1002", "0", 0.0)]
 
 
-def test_discovery_reports_kept_files_and_rejected_ledgers(spark, small_dir):
+def test_discovery_reports_kept_files_and_rejected_ledgers(spark):
+    """Made-up folders: a good one, one whose manifest is empty, one without a manifest, one without a known table."""
+    listed = [("a", "ZtSjbf.INI", 5), ("a", "Km.db", 3), ("a", "bak_JZPZ2.db", 0), ("a", "xm.DB", 4), ("a", "readme.txt", 9), ("a", "users.db", 1),
+              ("b", "ztsjbf.ini", 0), ("b", "km.db", 3), ("c", "km.db", 3), ("d", "ztsjbf.ini", 5), ("d", "users.db", 2), ("", "km.db", 1)]
+    files = spark.createDataFrame([(ledger, f"up/{ledger}/{name}", name, size) for ledger, name, size in listed],
+                                  "ledger string, path string, file_name string, length long")
+    assert sorted(map(tuple, discover_tables(files).collect()), key=str) == sorted([
+        ("a", "km", "up/a/Km.db", True, None), ("a", "bak_jzpz2", "up/a/bak_JZPZ2.db", True, None), ("b", None, None, False, "no manifest"),
+        ("c", None, None, False, "no manifest"), ("d", None, None, False, "no table files")], key=str)
+
+
+def test_discovery_of_staged_folders(spark, small_dir):
     found = folders.discover_tables(spark, small_dir).collect()
-    assert {r.accepted for r in found} == {True, False} or all(r.accepted for r in found)
-    assert all((r.table_name is None) == (r.reason is not None) == (not r.accepted) for r in found)
-    con = duck(small_dir)
-    without = con.sql("SELECT CAST(xid AS VARCHAR) FROM upload_files GROUP BY xid HAVING NOT bool_or(lower(path) LIKE '%ztsjbf.ini')")
-    assert {x for (x,) in without.fetchall()} <= {r.ledger for r in found if r.reason == "no manifest"}
+    without = duck(small_dir).sql("""
+        SELECT CAST(xid AS VARCHAR) FROM upload_files GROUP BY xid
+        HAVING NOT bool_or(lower(path) LIKE '%ztsjbf.ini' AND file_id IN (SELECT file_id FROM upload_records))""")
+    assert {x for (x,) in without.fetchall()} == {r.ledger for r in found if r.reason == "no manifest"}
