@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.materialize import pin
+
 WORDS = 5
 #: Fingerprints of alike windows differ in fewer bits than this, so at least one of as many blocks is equal.
 BLOCKS = 20
@@ -38,12 +40,75 @@ def blocks(fingerprint: Column) -> Column:
                      for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))])
 
 
-def weighted_likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two lists of shingles, each weighted by how often it stands there."""
-    def count(items: Column, x: Column) -> Column:
-        return F.size(F.filter(items, lambda y: y == x))
-    both = F.aggregate(F.array_distinct(a), F.lit(0), lambda n, x: n + F.least(count(a, x), count(b, x)))
-    return both / (F.size(a) + F.size(b) - both)
+def surroundings(found: Column, hits: Column) -> Column:
+    """The shingles that share a window of an item's length with a hit, once for each item.
+
+    ``hits`` are structs of item, length and place. In their order each hit
+    takes the shingles from the one before it up to those that the next takes.
+    """
+    def around(hit: Column, i: Column) -> Column:
+        def beside(step: int) -> Column:
+            other = F.get(hits, i + step)
+            return F.when(other["item_key"] == hit["item_key"], other["place"])
+        place, length = hit["place"], hit["length"]
+        first = F.greatest(place - length + 1, beside(-1) + 1, F.lit(0))
+        last = F.when(beside(1).isNull(), place + length - 1).otherwise(
+            F.least(place + length - 1, F.greatest(beside(1) - length, place)))
+        return F.transform(F.sequence(first, F.least(last, F.size(found) - 1)), lambda at: F.struct(
+            hit["item_key"].alias("item_key"), length.alias("length"), at.alias("place"), F.get(found, at).alias("shingle"),
+            (at == place).cast("int").alias("hit")))
+    return F.flatten(F.transform(hits, around))
+
+
+def slide(near: DataFrame) -> DataFrame:
+    """The SimHash ``mark`` of every window with a hit, for shingles of (key, item_key, length, place, shingle, hit).
+
+    A shingle enters the window that starts a length before it and leaves after
+    the one that starts with it, so running sums give each window's counts
+    whatever its length. A sum holds the counts of two bits, 32 apart.
+    """
+    enters = F.struct(F.greatest(F.col("place") - F.col("length") + 1, F.lit(0)).alias("start"), F.lit(1).cast("long").alias("sign"))
+    leaves = F.struct((F.col("place") + 1).alias("start"), F.lit(-1).cast("long").alias("sign"))
+    steps = near.select("key", "item_key", "shingle", "hit", F.explode(F.array(enters, leaves)).alias("step"))
+    steps = steps.select("key", "item_key", "shingle", "hit", "step.*")
+    order = Window.partitionBy("key", "item_key").orderBy("start")
+    two_bits = [F.shiftrightunsigned("shingle", b).bitwiseAND(F.lit(1 << 32 | 1)) for b in range(32)]
+    sums = steps.select("key", "item_key", "start", F.lead("start").over(order).alias("next"),
+                        F.sum(F.col("sign") * F.col("hit")).over(order).alias("hits"), F.sum("sign").over(order).alias("size"),
+                        *[F.sum(F.col("sign") * bits).over(order).alias(f"sum_{b}") for b, bits in enumerate(two_bits)])
+    sums = sums.filter("hits > 0 and (next is null or next > start)")
+    mark = F.lit(0).cast("long")
+    for b in range(32):
+        for count, place in ((F.col(f"sum_{b}").bitwiseAND(F.lit((1 << 32) - 1)), b), (F.shiftrightunsigned(f"sum_{b}", 32), b + 32)):
+            one = F.shiftleft(F.lit(1).cast("long"), place)
+            mark = mark.bitwiseOR(F.when(count * 2 > F.col("size"), one).otherwise(F.lit(0).cast("long")))
+    return sums.select("key", "item_key", "start", mark.alias("mark"))
+
+
+def overlaps(near: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The exact weighted Jaccard ``similarity`` of the windows at ``starts`` for rows of (key, item_key, starts).
+
+    If an item holds a shingle m times, a place of it in the text counts for
+    the windows that hold the place, but not the m-th one before it. Running
+    sums over where places begin and cease to count give each window's overlap.
+    """
+    wanted = items.select("item_key", F.size("item").alias("length"), F.explode("item").alias("shingle"))
+    wanted = wanted.groupBy("item_key", "length", "shingle").agg(F.count("*").cast("int").alias("times"))
+    rows = near.join(items.select("item_key", F.size("item").alias("length")), "item_key").join(texts.select("key", "found"), "key")
+    last = F.least(F.array_max("starts") + F.col("length"), F.size("found")) - 1
+    places = rows.select("key", "item_key", F.explode(F.transform(F.sequence(F.array_min("starts"), last), lambda at: F.struct(
+        at.alias("place"), F.get("found", at).alias("shingle")))).alias("at")).select("key", "item_key", "at.*")
+    places = places.join(wanted, ["item_key", "shingle"]).groupBy("key", "item_key", "length", "shingle", "times").agg(
+        F.array_sort(F.collect_list("place")).alias("places"))
+    steps = F.flatten(F.transform("places", lambda place, i: F.array(
+        F.struct(F.greatest(place - F.col("length") + 1, F.get("places", i - F.col("times")) + 1, F.lit(0)).alias("start"), F.lit(1).alias("sign")),
+        F.struct((place + 1).alias("start"), F.lit(-1).alias("sign")))))
+    steps = places.select("key", "item_key", F.explode(steps).alias("step")).select("key", "item_key", "step.*", F.lit(None).cast("int").alias("sizes"))
+    asked = rows.select("key", "item_key", F.explode("starts").alias("start"), F.lit(0).alias("sign"), "length", F.size("found").alias("n"))
+    asked = asked.withColumn("sizes", F.col("length") + F.least("length", F.col("n") - F.col("start"))).drop("length", "n")
+    both = F.sum("sign").over(Window.partitionBy("key", "item_key").orderBy("start"))
+    found = steps.unionByName(asked).withColumn("both", both).filter("sizes is not null")
+    return found.select("key", "item_key", "start", (F.col("both") / (F.col("sizes") - F.col("both"))).alias("similarity"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.8) -> DataFrame:
@@ -53,36 +118,31 @@ def find_leaks(docs: DataFrame, items: DataFrame, likeness: float = 0.8) -> Data
     any fifth of the item's shingles, in whatever order its parts stand. So a
     few shingles of each item are joined with those of all documents, and every
     window that holds one of them is fingerprinted by SimHash; equal blocks find
-    all items within the Hamming radius, and the exact weighted similarity
-    decides.
+    the windows within the Hamming radius of the item, and the exact weighted
+    similarity decides.
 
     Null, empty and shorter texts than five words match nothing. Repeated rows
     give one result.
     """
-    items = items.select("item_id", shingles(F.col("text")).alias("item")).filter(F.size("item") > 0).distinct()
+    items = items.select("item_id", shingles(F.col("text")).alias("item")).filter(F.size("item") > 0)
+    items = items.withColumn("item_key", F.xxhash64("item_id", "item")).dropDuplicates(["item_key"])
     few = F.slice(F.array_sort(F.array_distinct("item")), F.lit(1), F.floor((1 - likeness) * F.size("item") + 1e-9).cast("int") + 1)
-    probes = items.select(F.size("item").alias("length"), F.explode(few).alias("shingle")).distinct()
-
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    places = docs.select("doc_id", "text_id", F.posexplode(shingles(F.col("text"))).alias("place", "shingle"))
-    places = places.join(probes, "shingle").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("place", "length")).alias("places"))
-    places = places.select(F.col("doc_id").alias("of"), F.col("text_id").alias("of_text"), "places")
-
-    hit = docs.join(places, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_id") == F.col("of_text")))
-    hit = hit.dropDuplicates(["doc_id", "text_id"])
-    around = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
-        F.sequence(F.greatest(p["place"] - p["length"] + 1, F.lit(0)), p["place"]),
-        lambda start: F.struct(start.alias("start"), p["length"].alias("length"))))))
-    windows = let(shingles(F.col("text")), lambda found: F.transform(around, lambda w: F.struct(
-        w["start"].alias("start"), w["length"].alias("length"), F.slice(found, w["start"] + 1, w["length"]).alias("own"))))
-    windows = hit.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.*")
-    marked = windows.withColumn("mark", simhash(F.col("own")))
-    known = items.withColumn("mark", simhash(F.col("item"))).withColumn("length", F.size("item"))
-    known = known.select("item_id", "item", "length", F.col("mark").alias("item_mark"), F.explode(blocks(F.col("mark"))).alias("block"))
-    near = marked.withColumn("block", F.explode(blocks(F.col("mark")))).join(known, ["length", "block"])
+    probes = items.select("item_key", F.size("item").alias("length"), F.explode(few).alias("shingle"))
+
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    places = docs.select("key", F.posexplode(shingles(F.col("text"))).alias("place", "shingle")).join(probes, "shingle")
+    hits = places.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("item_key", "length", "place"))).alias("hits"))
+    hit = docs.join(hits, "key").dropDuplicates(["key"])
+    hit = pin(hit.select("key", "doc_id", "hits", shingles(F.col("text")).alias("found")))
+
+    windows = slide(hit.select("key", F.explode(surroundings(F.col("found"), F.col("hits"))).alias("near")).select("key", "near.*"))
+    known = items.select("item_key", simhash(F.col("item")).alias("item_mark"))
+    known = known.select("item_key", "item_mark", F.explode(blocks(F.col("item_mark"))).alias("block"))
+    near = windows.withColumn("block", F.explode(blocks(F.col("mark")))).join(known, ["item_key", "block"])
     near = near.filter(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) < BLOCKS)
-    near = near.dropDuplicates(["doc_id", "start", "length", "mark", "item_id"])
-    found = near.select("doc_id", "item_id", "start", weighted_likeness(F.col("own"), F.col("item")).alias("similarity"))
-    found = found.filter(F.col("similarity") >= likeness).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
+    near = pin(near.groupBy("key", "item_key").agg(F.collect_set("start").alias("starts")))
+    found = overlaps(near, hit, items).filter(F.col("similarity") >= likeness)
+    found = found.groupBy("key", "item_key").agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
+    found = found.join(hit.select("key", "doc_id"), "key").join(items.select("item_key", "item_id"), "item_key")
+    found = found.groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
     return found.select("doc_id", "item_id", (-F.col("best.start")).alias("start"), "best.similarity")

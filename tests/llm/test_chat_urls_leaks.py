@@ -93,3 +93,14 @@ def test_leaks_match_brute_force(spark):
     got, want = {(r.doc_id, r.item_id) for r in found}, brute(docs, items, 0.8)
     assert len(got) == len(found) and got == want and len(got) > 20
     assert decontaminate.find_leaks(docs_df.limit(0), items_df).count() == decontaminate.find_leaks(docs_df, items_df.limit(0)).count() == 0
+
+
+def test_leaks_of_very_long_items(spark):
+    """Items of thousands of words: one within a long text, one that repeats a single word, one cut short by the text's end."""
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    long, cut, around = prose(5000), prose(3000), prose(20_000)
+    docs = [(1, " ".join(around + long + around)), (2, " ".join(around)), (3, "ha " * 9000), (4, " ".join(cut[:2700]))]
+    items = [(1, " ".join(long)), (2, "ha " * 5000), (3, " ".join(cut))]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 20_000, 1.0), (3, 2, 0, 1.0), (4, 3, 0, 2696 / 2996)]
