@@ -136,11 +136,12 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows
     """Train the chain on at most ``sample_rows`` labelled documents, picked by a hash of their id.
 
     Only the sample's word buckets come to the driver, about 1 kB a document. Of
-    documents that share an id, the one with the smallest text counts.
+    documents that share an id, the one with the smallest text counts, and of
+    several labels for one id, the largest of each category.
     Rows with a null label or id are not used.
     """
     wanted = labels.select("doc_id", *[F.col(c).cast("double").alias(f"is_{c}") for c in categories])
-    wanted = wanted.dropna().dropDuplicates(["doc_id"])
+    wanted = wanted.dropna().groupBy("doc_id").agg(*[F.max(f"is_{c}").alias(f"is_{c}") for c in categories])
     wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     # at most sample_rows ids and labels, so their broadcast has a fixed bound
     rows = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")

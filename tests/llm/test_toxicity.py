@@ -42,6 +42,15 @@ def test_repeated_ids_give_one_training_row(spark, monkeypatch):
     assert sizes == [3]
 
 
+def test_largest_of_conflicting_labels_counts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "some text") for i in range(4)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1), (1, 0), (2, 0), (2, 1), (3, None), (3, 0)], "doc_id long, toxic int")
+    given = []
+    monkeypatch.setattr(toxicity, "fit_chain", lambda buckets, bounds, labels: given.append(labels["toxic"].tolist()))
+    toxicity.train(docs, labels, ["toxic"])
+    assert given == [[0, 1, 1, 0]]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 7), (None, "", 8), (2, "You idiot", 9), (2, "You idiot", 9)]])
 def test_odd_rows(spark, rows):
     """Made-up rows: blanks, a null id, repeated rows, a column that clashes, and labels for none or one class."""
