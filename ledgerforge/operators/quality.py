@@ -236,13 +236,20 @@ def near_duplicate_uploads(fps: DataFrame, threshold: float = 0.8, bands: int =
     exactly from its sets, so the reported value is the true Jaccard index
     and only candidate generation is approximate. With 20 bands of 4 rows a
     pair at similarity 0.85 is missed with probability below 1e-7.
+
+    Uploads with equal sets are settled first: only the smallest id of each such
+    group is compared, so many re-sends of one upload don't multiply its lines.
     """
     sets = pin(fps.select("xid", "fingerprint").distinct())
     k = bands * rows_per_band
-    mins = sets.groupBy("xid").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.min(F.xxhash64(F.lit(i), "fingerprint")).alias(f"_m{i}") for i in range(k)])
-    band_rows = mins.select("xid", "_n", F.explode(F.array(*[
+    mins = pin(sets.groupBy("xid").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.xxhash64("fingerprint").cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.xxhash64(F.lit("b"), "fingerprint").cast("decimal(38,0)")).alias("_h2"),
+        *[F.min(F.xxhash64(F.lit(i), "fingerprint")).alias(f"_m{i}") for i in range(k)]))
+    equal = ["_n", "_h1", "_h2"]
+    first = mins.groupBy(*equal).agg(F.min("xid").alias("first"))
+    members = mins.select("xid", *equal).join(first, equal).select("xid", "first")
+    band_rows = mins.join(first.select(F.col("first").alias("xid")), "xid", "left_semi").select("xid", "_n", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"_m{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("bucket"))
         for b in range(bands)])).alias("_b")).select("xid", "_n", "_b.band", "_b.bucket")
@@ -257,8 +264,11 @@ def near_duplicate_uploads(fps: DataFrame, threshold: float = 0.8, bands: int =
     j = pairs.join(inter, ["xid_a", "xid_b"], "left")
     i = F.coalesce(F.col("_i"), F.lit(0))
     sim = i / (F.col("_na") + F.col("_nb") - i)
-    return j.select("xid_a", "xid_b", sim.cast("double").alias("similarity")).filter(
-        F.col("similarity") >= threshold)
+    alike = j.select("xid_a", "xid_b", sim.cast("double").alias("similarity")).filter(F.col("similarity") >= threshold)
+    alike = alike.unionAll(first.select("first", "first", F.lit(1.0)))
+    pairs = (alike.join(members.toDF("x", "xid_a"), "xid_a").join(members.toDF("y", "xid_b"), "xid_b")
+             .filter((F.col("xid_a") != F.col("xid_b")) | (F.col("x") < F.col("y"))))
+    return pairs.select(F.least("x", "y").alias("xid_a"), F.greatest("x", "y").alias("xid_b"), "similarity")
 
 
 def approx_entry_counts(journal_fps: DataFrame, log_size: int = 16) -> DataFrame:

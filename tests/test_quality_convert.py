@@ -71,6 +71,14 @@ def test_near_duplicates_within_bounds(spark, request, which):
         assert abs(s - exact[pair]) <= 0.05
 
 
+def test_near_duplicates_among_equal_uploads(spark):
+    """Every pair between two groups of equal uploads, as well as within each."""
+    held = {1: range(100), 5: range(100), 3: range(100), 2: range(10, 100), 4: range(10, 100), 9: range(50)}
+    rows = spark.createDataFrame([(x, str(i)) for x, own in held.items() for i in own], "xid long, fingerprint string")
+    want = {(a, b, len(set(held[a]) & set(held[b])) / len(set(held[a]) | set(held[b]))) for a, b in itertools.combinations(sorted(held), 2)}
+    assert sorted(map(tuple, Q.near_duplicate_uploads(rows).collect())) == sorted(x for x in want if x[2] >= 0.8)
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_approx_counts_within_bounds(spark, request, which):
     root = request.getfixturevalue(which)
