@@ -47,7 +47,7 @@ def slice_period(journal: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines inside each upload's publish period: begin exclusive (no bound
     when null), end inclusive; uploads without an end give nothing."""
     bounds = catalog.select("xid", F.col("periodbegindate").alias("_b"), F.col("periodenddate").alias("_e"))
-    j = journal.join(bounds, "xid")
+    j = journal.join(F.broadcast(bounds), "xid")
     keep = (F.col("date").isNotNull() & F.col("_e").isNotNull() & (F.col("date") <= F.col("_e"))
             & (F.col("_b").isNull() | (F.col("date") > F.col("_b"))))
     return j.filter(keep).drop("_b", "_e")

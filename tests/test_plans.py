@@ -32,3 +32,17 @@ def test_journal_scan_is_pruned_and_filtered(spark, small_dir):
     for line in scans:
         assert "EqualTo(xid,1)" in line
         assert "zy:" not in line and "sr:" not in line
+
+
+def _joins_by_sorting(spark, root, job) -> int:
+    """How many joins of the job's plan exchange and sort both sides, where table sizes say nothing."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        return _plan(job(spark, root)).count("SortMergeJoin")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_conformed_lines_stay_where_they_are_read(spark, small_dir):
+    # What remains is the join of the uploads' own facts.
+    assert _joins_by_sorting(spark, small_dir, journal.conform_journal) <= 1
