@@ -43,7 +43,7 @@ def _joins_by_sorting(spark, root, job) -> int:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [journal.conform_journal, journal.fingerprint_lines], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [journal.conform_journal, journal.fingerprint_lines, journal.derive_posting_dates], ids=lambda j: j.__name__)
 def test_conformed_lines_stay_where_they_are_read(spark, small_dir, job):
     # What remains is the join of the uploads' own facts.
     assert _joins_by_sorting(spark, small_dir, job) <= 1
