@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerforge.operators import publish as publish_ops
 from ledgerforge.plans import accounts, journal, publish, statements
+from ledgerforge.sources.books import Books
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 LOOP_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -47,3 +49,11 @@ def _joins_by_sorting(spark, root, job) -> int:
 def test_conformed_lines_stay_where_they_are_read(spark, small_dir, job):
     # What remains is the join of the uploads' own facts.
     assert _joins_by_sorting(spark, small_dir, job) <= 1
+
+
+def test_appended_lines_are_exchanged_once(spark, small_dir):
+    def new_lines(spark, root):
+        inputs = publish.PublishInputs(Books(spark, root))
+        return publish_ops.append_prior(inputs.whole_lines, inputs.catalog)
+
+    assert _joins_by_sorting(spark, small_dir, new_lines) <= 1
