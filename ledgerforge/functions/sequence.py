@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerforge.session import ensure_checkpoint_dir
+from ledgerforge.functions.materialize import store
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _ROW_MASK = (1 << _PART_SHIFT) - 1
@@ -30,12 +30,11 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     unspecified order, as ``row_number`` would give them; callers number
     distinct keys when they need a dense rank.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     ordered = (df.orderBy(*[F.col(g).asc_nulls_last() for g in group_cols], *order_cols)
                .withColumn("_seq_mid", F.monotonically_increasing_id()))
     # Materialise the positions once: a recomputed sort could place ties or
     # partition bounds differently in the two branches below.
-    ordered = ordered.checkpoint(eager=True)
+    ordered = store(ordered)
     ordered = ordered.withColumn("_seq_p", F.shiftright("_seq_mid", _PART_SHIFT))
     per_part = ordered.groupBy("_seq_p").agg(F.count(F.lit(1)).alias("_seq_n"))
     # One row per partition: a global window over it is bounded by the partition count.

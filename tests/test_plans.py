@@ -36,11 +36,11 @@ def test_journal_scan_is_pruned_and_filtered(spark, small_dir):
         assert "zy:" not in line and "sr:" not in line
 
 
-def _joins_by_sorting(spark, root, job) -> int:
-    """How many joins of the job's plan exchange and sort both sides, where table sizes say nothing."""
+def _joins_by_sorting(spark, root, job) -> list[str]:
+    """The joins of the job's plan that exchange and sort both sides, where table sizes say nothing."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        return _plan(job(spark, root)).count("SortMergeJoin")
+        return [line for line in _plan(job(spark, root)).split("\n") if "SortMergeJoin" in line]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
@@ -48,7 +48,7 @@ def _joins_by_sorting(spark, root, job) -> int:
 @pytest.mark.parametrize("job", [journal.conform_journal, journal.fingerprint_lines, journal.derive_posting_dates], ids=lambda j: j.__name__)
 def test_conformed_lines_stay_where_they_are_read(spark, small_dir, job):
     # What remains is the join of the uploads' own facts.
-    assert _joins_by_sorting(spark, small_dir, job) <= 1
+    assert len(_joins_by_sorting(spark, small_dir, job)) <= 1
 
 
 def test_appended_lines_are_exchanged_once(spark, small_dir):
@@ -56,4 +56,14 @@ def test_appended_lines_are_exchanged_once(spark, small_dir):
         inputs = publish.PublishInputs(Books(spark, root))
         return publish_ops.append_prior(inputs.whole_lines, inputs.catalog)
 
-    assert _joins_by_sorting(spark, small_dir, new_lines) <= 1
+    joins = _joins_by_sorting(spark, small_dir, new_lines)
+    assert not [j for j in joins if "fingerprint" in j or "line_id" in j]
+
+
+def test_line_differences_need_no_join_of_lines(spark, small_dir):
+    def differences(spark, root):
+        inputs = publish.PublishInputs(Books(spark, root))
+        return publish_ops._line_differences(inputs.whole_lines, inputs.catalog)
+
+    joins = _joins_by_sorting(spark, small_dir, differences)
+    assert not [j for j in joins if "fingerprint" in j or "line_id" in j]
