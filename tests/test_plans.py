@@ -67,3 +67,8 @@ def test_line_differences_need_no_join_of_lines(spark, small_dir):
 
     joins = _joins_by_sorting(spark, small_dir, differences)
     assert not [j for j in joins if "fingerprint" in j or "line_id" in j]
+
+
+def test_lines_of_chosen_uploads_stay_where_they_are_read(spark, small_dir):
+    chosen = spark.createDataFrame([(1,), (1,)], "xid long")
+    assert not _joins_by_sorting(spark, small_dir, lambda s, root: Books(s, root).only(chosen).jzpz)
