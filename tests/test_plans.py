@@ -51,10 +51,11 @@ def test_conformed_lines_stay_where_they_are_read(spark, small_dir, job):
     assert len(_joins_by_sorting(spark, small_dir, job)) <= 1
 
 
-def test_appended_lines_are_exchanged_once(spark, small_dir):
+@pytest.mark.parametrize("append", [publish_ops.append_prior, publish_ops.append_subsequent], ids=lambda a: a.__name__)
+def test_appended_lines_are_exchanged_once(spark, small_dir, append):
     def new_lines(spark, root):
         inputs = publish.PublishInputs(Books(spark, root))
-        return publish_ops.append_prior(inputs.whole_lines, inputs.catalog)
+        return append(inputs.whole_lines, inputs.catalog)
 
     joins = _joins_by_sorting(spark, small_dir, new_lines)
     assert not [j for j in joins if "fingerprint" in j or "line_id" in j]
