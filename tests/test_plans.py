@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerforge.operators import analysis as analysis_ops
 from ledgerforge.operators import publish as publish_ops
-from ledgerforge.plans import accounts, journal, publish, statements
+from ledgerforge.operators import quality as quality_ops
+from ledgerforge.plans import accounts, analysis, convert, journal, publish, quality, statements
 from ledgerforge.sources.books import Books
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -73,3 +75,9 @@ def test_line_differences_need_no_join_of_lines(spark, small_dir):
 def test_lines_of_chosen_uploads_stay_where_they_are_read(spark, small_dir):
     chosen = spark.createDataFrame([(1,), (1,)], "xid long")
     assert not _joins_by_sorting(spark, small_dir, lambda s, root: Books(s, root).only(chosen).jzpz)
+
+
+@pytest.mark.parametrize("job", [publish.reupload_changes, publish.version_journal_lines], ids=lambda j: j.__name__)
+def test_lines_of_one_set_of_books_meet_in_one_exchange(spark, small_dir, job):
+    assert "ExistingRDD" not in _plan(job(spark, small_dir))
+    assert not [j for j in _joins_by_sorting(spark, small_dir, job) if "fingerprint" in j]
