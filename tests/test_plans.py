@@ -81,3 +81,20 @@ def test_lines_of_chosen_uploads_stay_where_they_are_read(spark, small_dir):
 def test_lines_of_one_set_of_books_meet_in_one_exchange(spark, small_dir, job):
     assert "ExistingRDD" not in _plan(job(spark, small_dir))
     assert not [j for j in _joins_by_sorting(spark, small_dir, job) if "fingerprint" in j]
+
+
+def _grouped_where_read(df) -> bool:
+    """Whether journal lines are grouped before their first exchange."""
+    plan = _plan(df).split("\n")
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and "pzh#" in line]
+    assert scans
+    for i in scans:
+        while "Exchange" not in plan[i]:
+            if "Aggregate" in plan[i]:
+                return True
+            i -= 1
+    return False
+
+
+def test_lines_of_entries_are_exchanged_before_they_are_grouped(spark, small_dir):
+    assert not _grouped_where_read(journal.classify_entries(spark, small_dir))
