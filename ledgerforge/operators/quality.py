@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerforge.functions.materialize import pin
 from ledgerforge.functions.numeric import MONEY, sum_money
 from ledgerforge.functions.text import trim_ws
-from ledgerforge.operators.journal import MAIN_VOLUME, voucher_key
+from ledgerforge.operators.journal import MAIN_VOLUME, entry_lines, voucher_key
 from ledgerforge.schemas import JOURNAL_COLUMNS
 
 # Journal columns staged as decimal(19,3); every other raw column is text.
@@ -129,12 +129,12 @@ def verify_uploads(loaded: DataFrame, journal: DataFrame, accounts: DataFrame, p
     ``parent_mismatch``: parents whose opening differs from their children's sum.
     Every finding carries a line (or child) count and a difference.
     """
-    lines = journal.join(loaded.select("xid"), "xid", "left_semi")
+    lines = entry_lines(journal.join(F.broadcast(loaded.select("xid")), "xid", "left_semi"))
     date_txt = F.coalesce(F.col("date").cast("string"), F.lit("null"))
     diff = (F.col("_d") - F.col("_c")).cast(MONEY)
     # One pass over the lines: totals per (upload, day, voucher, account),
     # from which the entry, account and day findings are rolled up.
-    base = pin(lines.groupBy("xid", "date", voucher_key().alias("_vk"), "account_code")
+    base = pin(lines.groupBy("xid", "date", F.col("voucher_key").alias("_vk"), "account_code")
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c")))
 
     def roll(*keys):
