@@ -198,7 +198,8 @@ def _multiset_signature(fps: DataFrame) -> tuple[DataFrame, DataFrame]:
     Two independent 64-bit hashes of (fingerprint, count) are summed per
     upload, next to the line and distinct-fingerprint counts.
     """
-    per_fp = pin(fps.groupBy("xid", "fingerprint").agg(F.count(F.lit(1)).alias("_c")))
+    # Exchanged before they are grouped, the lines in a task's memory are not those of a whole source split.
+    per_fp = pin(fps.repartition("xid", "fingerprint").groupBy("xid", "fingerprint").agg(F.count(F.lit(1)).alias("_c")))
     return per_fp, per_fp.groupBy("xid").agg(
         F.sum(F.xxhash64("fingerprint", "_c").cast("decimal(38,0)")).alias("_h1"),
         F.sum(F.xxhash64(F.lit("b"), "fingerprint", "_c").cast("decimal(38,0)")).alias("_h2"),
@@ -217,7 +218,7 @@ def duplicate_uploads(fps: DataFrame) -> DataFrame:
     groups = sig.groupBy("_h1", "_h2", "_n", "_k").agg(F.min("xid").alias("group_id"),
                                                         F.count(F.lit(1)).alias("_size"))
     cand = sig.join(groups.filter(F.col("_size") >= 2), ["_h1", "_h2", "_n", "_k"]).select("xid", "group_id", "_k")
-    mine = per_fp.join(cand, "xid")
+    mine = per_fp.join(F.broadcast(cand), "xid")
     rep = per_fp.select(F.col("xid").alias("group_id"), "fingerprint", F.col("_c").alias("_rc"))
     same = (mine.join(rep, ["group_id", "fingerprint"]).filter(F.col("_c") == F.col("_rc"))
             .groupBy("xid", "group_id", "_k").agg(F.count(F.lit(1)).alias("_m"))

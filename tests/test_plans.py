@@ -98,3 +98,12 @@ def _grouped_where_read(df) -> bool:
 
 def test_lines_of_entries_are_exchanged_before_they_are_grouped(spark, small_dir):
     assert not _grouped_where_read(journal.classify_entries(spark, small_dir))
+
+
+@pytest.mark.parametrize("module, job", [(analysis_ops, analysis.account_flows), (quality_ops, convert.verify_uploads),
+                                         (quality_ops, quality.duplicate_uploads)], ids=["account_flows", "verify_uploads", "duplicate_uploads"])
+def test_lines_are_exchanged_before_their_totals_are_written(spark, small_dir, monkeypatch, module, job):
+    written = []
+    monkeypatch.setattr(module, "pin", lambda df: written.append(df) or df)
+    job(spark, small_dir)
+    assert not _grouped_where_read(written[0])
