@@ -107,3 +107,8 @@ def test_lines_are_exchanged_before_their_totals_are_written(spark, small_dir, m
     monkeypatch.setattr(module, "pin", lambda df: written.append(df) or df)
     job(spark, small_dir)
     assert not _grouped_where_read(written[0])
+
+
+def test_finished_lines_need_no_join_of_lines(spark, small_dir):
+    joins = _joins_by_sorting(spark, small_dir, lambda s, root: convert.Conversion(Books(s, root)).finished_journal())
+    assert not [j for j in joins if "pzh" in j]
