@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerforge.operators import analysis as analysis_ops
+from ledgerforge.operators import journal as journal_ops
 from ledgerforge.operators import publish as publish_ops
 from ledgerforge.operators import quality as quality_ops
 from ledgerforge.plans import accounts, analysis, convert, journal, publish, quality, statements
@@ -29,7 +31,6 @@ def test_no_python_and_no_loop_joins(spark, small_dir, job):
 
 
 def test_journal_scan_is_pruned_and_filtered(spark, small_dir):
-    from pyspark.sql import functions as F
     df = journal.monthly_turnover(spark, small_dir).filter(F.col("xid") == 1)
     scans = [line for line in _plan(df).split("\n") if "FileScan" in line and "jzpz" in line]
     assert scans
@@ -112,3 +113,15 @@ def test_lines_are_exchanged_before_their_totals_are_written(spark, small_dir, m
 def test_finished_lines_need_no_join_of_lines(spark, small_dir):
     joins = _joins_by_sorting(spark, small_dir, lambda s, root: convert.Conversion(Books(s, root)).finished_journal())
     assert not [j for j in joins if "pzh" in j]
+
+
+def test_entries_are_formed_in_one_exchange_of_lines(spark, small_dir):
+    def votes(spark, root):
+        books = Books(spark, root)
+        return journal_ops._entry_votes(journal.journal_of(books), journal.account_classes_of(books))
+
+    joins = _joins_by_sorting(spark, small_dir, votes)
+    assert not [j for j in joins if "voucher_key" in j or "syjz" in j or "_v#" in j]
+    exchanges = [line for line in _plan(votes(spark, small_dir)).split("\n") if "Exchange hashpartitioning" in line]
+    assert sum("_part#" in line for line in exchanges) == 1
+    assert not [line for line in exchanges if "voucher_key#" in line]
