@@ -55,7 +55,7 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     starts = starts.select(F.col("_seq_p").alias("_seq_pk"), *keys, "_seq_g0")
     cond = [F.col("_seq_p") == F.col("_seq_pk")] + [F.col(g).eqNullSafe(F.col(k))
                                                     for g, k in zip(group_cols, keys)]
-    out = pos.join(starts, cond).select(
+    out = pos.join(F.broadcast(starts), cond).select(
         *[F.col(c) for c in df.columns],
         (F.col("_seq_g") - F.col("_seq_g0") + 1).alias(name))
     return out

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.sequence import number_within
 from ledgerforge.operators import analysis as analysis_ops
 from ledgerforge.operators import journal as journal_ops
 from ledgerforge.operators import publish as publish_ops
@@ -115,6 +116,13 @@ def test_finished_lines_need_no_join_of_lines(spark, small_dir):
     assert not [j for j in joins if "pzh" in j]
 
 
+def test_numbered_groups_stay_where_they_were_sorted(spark, small_dir):
+    def numbered(spark, root):
+        return number_within(Books(spark, root).km.select("xid", "kmdm"), ["xid"], [F.col("kmdm").asc()], "n")
+
+    assert not [j for j in _joins_by_sorting(spark, small_dir, numbered) if "_seq_pk" in j]
+
+
 def test_entries_are_formed_in_one_exchange_of_lines(spark, small_dir):
     def votes(spark, root):
         books = Books(spark, root)
