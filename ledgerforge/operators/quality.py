@@ -129,29 +129,25 @@ def verify_uploads(loaded: DataFrame, journal: DataFrame, accounts: DataFrame, p
     ``parent_mismatch``: parents whose opening differs from their children's sum.
     Every finding carries a line (or child) count and a difference.
     """
-    lines = entry_lines(journal.join(F.broadcast(loaded.select("xid")), "xid", "left_semi"))
+    lines = journal.join(F.broadcast(loaded.select("xid")), "xid", "left_semi")
     date_txt = F.coalesce(F.col("date").cast("string"), F.lit("null"))
     diff = (F.col("_d") - F.col("_c")).cast(MONEY)
-    # One pass over the lines: totals per (upload, day, voucher, account),
-    # from which the entry, account and day findings are rolled up.
-    base = pin(lines.groupBy("xid", "date", F.col("voucher_key").alias("_vk"), "account_code")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("debit").alias("_d"), F.sum("credit").alias("_c")))
+    totals = [F.count("*").alias("lines"), sum_money(F.col("debit")).alias("_d"), sum_money(F.col("credit")).alias("_c")]
+    # Entries are about a third as many as lines; the totals of days are rolled up from them.
+    entries = pin(entry_lines(lines).groupBy("xid", "date", F.col("voucher_key").alias("_vk")).agg(*totals))
 
-    def roll(*keys):
-        return base.groupBy(*keys).agg(F.sum("_n").alias("lines"), sum_money(F.col("_d")).alias("_d"),
-                                       sum_money(F.col("_c")).alias("_c"))
-
-    ent = (roll("xid", "date", "_vk").filter(F.col("_d") != F.col("_c"))
+    ent = (entries.filter(F.col("_d") != F.col("_c"))
            .select("xid", F.lit("unbalanced_entry").alias("rule"),
                    F.concat(date_txt, F.lit(" "), F.col("_vk")).alias("subject"), "lines",
                    diff.alias("difference")))
 
+    # An upload has few accounts, so their lines are summed where they are read.
     known = accounts.select("xid", "account_code").distinct()
-    unk = roll("xid", "account_code").join(known, ["xid", "account_code"], "left_anti").select(
+    unk = lines.groupBy("xid", "account_code").agg(*totals).join(known, ["xid", "account_code"], "left_anti").select(
         "xid", F.lit("unknown_account").alias("rule"), F.col("account_code").alias("subject"), "lines",
         diff.alias("difference"))
 
-    per_day = roll("xid", "date")
+    per_day = entries.groupBy("xid", "date").agg(*[F.sum(c).alias(c) for c in ("lines", "_d", "_c")])
     bounds = periods.select("xid", "begin_date", "end_date")
     out = (per_day.join(bounds, "xid", "left")
            .filter(F.col("date").isNull() | ~F.coalesce(

@@ -111,6 +111,13 @@ def test_lines_are_exchanged_before_their_totals_are_written(spark, small_dir, m
     assert not _grouped_where_read(written[0])
 
 
+def test_verification_writes_entries_and_not_lines(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality_ops, "pin", lambda df: written.append(df) or df)
+    convert.verify_uploads(spark, small_dir)
+    assert "account_code" not in written[0].columns
+
+
 def test_finished_lines_need_no_join_of_lines(spark, small_dir):
     joins = _joins_by_sorting(spark, small_dir, lambda s, root: convert.Conversion(Books(s, root)).finished_journal())
     assert not [j for j in joins if "pzh" in j]
