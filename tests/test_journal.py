@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +62,21 @@ def test_fingerprint_null_differs_from_empty(spark):
 def test_entry_type_summary_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(P.entry_type_summary(spark, root), duck(root), J.ENTRY_TYPE_SUMMARY_SQL)
+
+
+def test_finished_lines_keep_their_raw_values(spark):
+    # Made up for the test: texts with quotes, control characters and blanks, and the largest amounts.
+    texts = [None, "", " ", 'a "b" \\ \n\x01', "借款\u3000", "x" * 5000]
+    amounts = [None, Decimal("9999999999999999.999"), Decimal("-0.005"), Decimal("0.000"), Decimal("1.100"), Decimal("7.000")]
+    rows = [(1, f"1-{i}", "记-1", i or None, t, t, "借", a, a, t, t, t, a, a, i, datetime.date(2021, 1, 2), 202101, True)
+            for i, (t, a) in enumerate(zip(texts, amounts))]
+    lines = spark.createDataFrame(rows, "xid long, line_id string, pzh string, fjzs int, kmdm string, zy string, jd string, rmb decimal(19,3), "
+                                  "sl decimal(19,3), sr string, dfkm string, wbdm string, wbje decimal(19,3), hl decimal(19,3), fdetailid long, "
+                                  "date date, period int, has_detail boolean")
+    entries = spark.createDataFrame([(1, datetime.date(2021, 1, 2), "记-1", 4, 2)], "xid long, date date, voucher_key string, entry_no int, entry_type int")
+    finished = J.finish_journal(lines, entries)
+    # A line crosses to its entry as one value.
+    assert "to_variant_object" in finished._jdf.queryExecution().optimizedPlan().toString()
+    want = J.with_fingerprint(J.conform_lines(lines)).drop("entry_type")
+    assert sorted(map(tuple, finished.select(want.columns).collect()), key=lambda r: r[1]) == sorted(map(tuple, want.collect()), key=lambda r: r[1])
+    assert {(r.entry_no, r.entry_type) for r in finished.collect()} == {(4, 2)}
