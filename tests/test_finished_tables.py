@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import integer_text
 from ledgerforge.operators.dimensions import unpivot_dimensions
-from ledgerforge.plans import convert, journal
+from ledgerforge.plans import convert, journal, publish
 from ledgerforge.sinks.ledger_store import LedgerStore
 from ledgerforge.sources.books import Books
 
@@ -64,3 +64,27 @@ def test_long_numbers_and_many_classes(spark):
     periods = spark.createDataFrame([(1, 2021)], "xid long, fiscal_year int")
     found = unpivot_dimensions(detail, balances, classes, periods).collect()
     assert sorted((r.account_code, r.item_code, r.class_id) for r in found) == [("1001", "A", 1234), ("1002", "B", 1)]
+
+
+def _lines_finished(monkeypatch) -> list:
+    """Collects the lines that are passed on to be finished."""
+    seen, finish = [], convert.jnl_ops.finish_journal
+    monkeypatch.setattr(convert.jnl_ops, "finish_journal", lambda lines, entries: seen.append(lines) or finish(lines, entries))
+    return seen
+
+
+def test_only_lines_that_are_stored_are_finished(spark, small_dir, monkeypatch):
+    seen, books = _lines_finished(monkeypatch), Books(spark, small_dir)
+    # An upload that the catalog lacks has no fiscal period and fails.
+    missing = books.jzpz.select("xid").first().xid
+    books = books.with_tables(uploads=books.uploads.filter(F.col("xid") != missing))
+    found = convert.run_conversion(books, LedgerStore(spark, tempfile.mkdtemp(prefix="ledgerforge-lines-test-")))
+    failed = found.filter("status = 'failed'").select("xid")
+    assert missing in [row.xid for row in failed.collect()]
+    assert seen[0].join(failed, "xid", "left_semi").isEmpty()
+
+
+def test_only_lines_of_the_period_replace_a_project(spark, small_dir, monkeypatch):
+    seen = _lines_finished(monkeypatch)
+    replaced = publish.replace_project(spark, small_dir)
+    assert seen[0].count() == replaced.count() > 0
